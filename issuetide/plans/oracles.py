@@ -119,7 +119,7 @@ chosen AS (
 
 REPORT_ROWS_CTE = f"""{COMPLETE_SCANS_CTE},
 {FLAT_ROWS_CTE},
-rows AS (SELECT flat.* FROM flat JOIN chosen USING (project, batch))"""
+report_rows AS (SELECT flat.* FROM flat JOIN chosen USING (project, batch))"""
 
 _IS_OPEN = """CASE WHEN EXISTS (SELECT 1 FROM open_statuses o WHERE o.project = {r}.project)
      THEN EXISTS (SELECT 1 FROM open_statuses o WHERE o.project = {r}.project AND o.status = {r}.{c})
@@ -131,7 +131,7 @@ def _is_open(alias: str, column: str = "Status") -> str:
 
 
 OPEN_ROWS_CTE = f"""{REPORT_ROWS_CTE},
-flagged AS (SELECT r.*, {_is_open('r')} AS is_open FROM rows r),
+flagged AS (SELECT r.*, {_is_open('r')} AS is_open FROM report_rows r),
 open_rows AS (SELECT * FROM flagged WHERE is_open)"""
 
 CURRENT_CTE = f"""versions AS (
@@ -171,13 +171,13 @@ FROM projects p, domain d"""
 
 VIEW_COUNTS_SQL = f"""WITH {OPEN_ROWS_CTE}, views(view) AS (VALUES ('all'), ('open'), ('by_item'))
 SELECT p.project, v.view,
-  CAST(CASE WHEN v.view = 'all' THEN (SELECT count(*) FROM rows r WHERE r.project = p.project)
+  CAST(CASE WHEN v.view = 'all' THEN (SELECT count(*) FROM report_rows r WHERE r.project = p.project)
        ELSE (SELECT count(*) FROM open_rows o WHERE o.project = p.project) END AS BIGINT) AS row_count
 FROM projects p, views v"""
 
 PROJECT_SUMMARY_SQL = f"""WITH {OPEN_ROWS_CTE}
 SELECT p.project,
-  CAST((SELECT count(*) FROM rows r WHERE r.project = p.project) AS BIGINT) AS all_rows,
+  CAST((SELECT count(*) FROM report_rows r WHERE r.project = p.project) AS BIGINT) AS all_rows,
   CAST((SELECT count(*) FROM open_rows o WHERE o.project = p.project) AS BIGINT) AS open_rows,
   CAST((SELECT count(*) FROM open_rows o WHERE o.project = p.project AND o.Priority = 'P1 V. High') AS BIGINT) AS p1,
   CAST((SELECT count(*) FROM open_rows o WHERE o.project = p.project AND o.Priority = 'P2 High') AS BIGINT) AS p2,
@@ -211,7 +211,7 @@ FROM open_rows"""
 
 NUMBER_ROWS_SQL = f"""WITH {REPORT_ROWS_CTE}
 SELECT project, batch, seq, CAST(row_number() OVER (PARTITION BY project ORDER BY seq, batch) AS BIGINT) AS row_number
-FROM rows"""
+FROM report_rows"""
 
 OPEN_BY_ASSIGNEE_SQL = f"""WITH {OPEN_ROWS_CTE}
 SELECT project, Assignee, CAST(count(*) AS BIGINT) AS open_count FROM open_rows GROUP BY project, Assignee"""
@@ -229,31 +229,35 @@ FROM open_rows o JOIN domain d ON o.Priority = d.priority
 GROUP BY o.project, o.Components, d.priority_rank"""
 
 FILTER_PROJECT_SQL = f"""WITH {REPORT_ROWS_CTE}
-SELECT project, batch, seq, ID FROM rows WHERE project = 'PAY'"""
+SELECT project, batch, seq, ID FROM report_rows WHERE project = 'PAY'"""
 
 FILTER_STATUS_SQL = f"""WITH {REPORT_ROWS_CTE}
-SELECT project, batch, seq, ID, Status FROM rows WHERE Status IN ('In Test', 'Failed')"""
+SELECT project, batch, seq, ID, Status FROM report_rows WHERE Status IN ('In Test', 'Failed')"""
 
 FILTER_EQUALS_SQL = f"""WITH {REPORT_ROWS_CTE}
-SELECT 'priority_null' AS which, project, batch, seq, ID FROM rows WHERE Priority IS NULL
+SELECT 'priority_null' AS which, project, batch, seq, ID FROM report_rows WHERE Priority IS NULL
 UNION ALL
-SELECT 'components_empty' AS which, project, batch, seq, ID FROM rows WHERE Components = ''"""
+SELECT 'components_empty' AS which, project, batch, seq, ID FROM report_rows WHERE Components = ''"""
 
 APPEND_ISSUES_SQL = f"""WITH {REPORT_ROWS_CTE},
 req(request_no, project) AS (VALUES (1, 'PAY'), (2, 'HELP'), (3, 'PAY'))
-SELECT req.request_no, r.project, r.batch, r.seq, r.ID FROM req JOIN rows r USING (project)"""
+SELECT req.request_no, r.project, r.batch, r.seq, r.ID FROM req JOIN report_rows r USING (project)"""
 
-FIELD_FILL_RATES_SQL = f"""WITH {REPORT_ROWS_CTE},
-long AS (
-  UNPIVOT INCLUDE NULLS rows
-  ON ID, Summary, Status, Issue_Type, Sprint, Type, Components, Priority, Assignee, Reporter,
-     Date_Created, Date_Updated, Resolution, Description, Environment, Severity, Latest_Comment
-  INTO NAME col VALUE v
+_FILL_TITLES = (
+    "ID", "Summary", "Status", "Issue Type", "Sprint", "Type", "Components", "Priority", "Assignee",
+    "Reporter", "Date Created", "Date Updated", "Resolution", "Description", "Environment", "Severity",
+    "Latest Comment",
+)
+_FILL_CELLS = ", ".join(
+    "{'title': '" + t + "', 'v': " + t.replace(" ", "_") + "}" for t in _FILL_TITLES
 )
-SELECT project, replace(col, '_', ' ') AS title, CAST(count(*) AS BIGINT) AS n_rows,
-  CAST(count(*) FILTER (WHERE v IS NOT NULL AND v <> '') AS BIGINT) AS filled,
-  CAST(count(*) FILTER (WHERE v IS NOT NULL AND v <> '') AS DOUBLE) / count(*) AS fill_rate
-FROM long GROUP BY project, col"""
+
+FIELD_FILL_RATES_SQL = f"""WITH {REPORT_ROWS_CTE},
+long AS (SELECT project, unnest([{_FILL_CELLS}]) AS cell FROM report_rows)
+SELECT project, cell.title AS title, CAST(count(*) AS BIGINT) AS n_rows,
+  CAST(count(*) FILTER (WHERE cell.v IS NOT NULL AND cell.v <> '') AS BIGINT) AS filled,
+  CAST(count(*) FILTER (WHERE cell.v IS NOT NULL AND cell.v <> '') AS DOUBLE) / count(*) AS fill_rate
+FROM long GROUP BY project, cell.title"""
 
 DATE_FIX_SQL = f"""SELECT DISTINCT project, batch, seq, fields.created AS created,
   {_truthy_date('fields.created')} AS date_fixed FROM issues"""
@@ -480,7 +484,7 @@ REPORT_INDEX_SQL = f"""WITH {OPEN_ROWS_CTE},
 views(view, vo) AS (VALUES ('all', 1), ('open', 2), ('by_item', 3)),
 cnt AS (
   SELECT p.project, v.view, v.vo,
-    CASE WHEN v.view = 'all' THEN (SELECT count(*) FROM rows r WHERE r.project = p.project)
+    CASE WHEN v.view = 'all' THEN (SELECT count(*) FROM report_rows r WHERE r.project = p.project)
          ELSE (SELECT count(*) FROM open_rows o WHERE o.project = p.project) END AS row_count
   FROM projects p, views v
 )
