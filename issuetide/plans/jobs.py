@@ -32,6 +32,7 @@ from ..operators import summary as SUM
 from ..operators.ordering import number_within, previous_in_order
 from ..session import by_project, materialize, new_run_dir
 from ..sources.tables import IssueTables
+from ..streaming import jobs as ST
 from . import report as REP
 
 POSITION_OUT = ["project", "batch", "seq"]
@@ -610,3 +611,55 @@ def approx_top_components(spark: SparkSession, base: str, k: int = 10) -> DataFr
         t.issues, {"Status": F.col("fields.status.name"), "components": F.col("fields.components")}
     )
     return A.top_components(SEL.open_rows(cur, t.open_statuses), k)
+
+
+# --------------------------------------------------------------- streaming
+
+
+def stream_land_issues(spark: SparkSession, base: str) -> DataFrame:
+    """Land issue files as they arrive in ``base``; a restart resumes from the checkpoint."""
+    t = _tables(spark, base)
+    run = new_run_dir(spark, "stream_land_issues")
+    src = ST.file_stream(spark, base, ST.ISSUE_STREAM_SCHEMA, ST.ISSUE_FILES)
+    ST.run(ST.land_stream(src, t.projects, f"{run}/landed", f"{run}/quarantine", f"{run}/_checkpoint"))
+    return L.read_landing(spark, f"{run}/landed", f"{run}/quarantine")
+
+
+def stream_current_issues(spark: SparkSession, base: str) -> DataFrame:
+    """Keep the current-issue table from the issue stream; older versions never win."""
+    run = new_run_dir(spark, "stream_current_issues")
+    keyed = ST.current_stream(ST.file_stream(spark, base, ST.ISSUE_STREAM_SCHEMA, ST.ISSUE_FILES))
+    ST.run(ST.change_log_stream(keyed, f"{run}/current", f"{run}/_checkpoint"))
+    return ST.read_change_log(spark, f"{run}/current", keyed.schema, ["key"])
+
+
+def stream_open_priority_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Open counts per catalog project and fixed priority from the issue stream."""
+    t = _tables(spark, base)
+    run = new_run_dir(spark, "stream_open_priority_counts")
+    src = ST.file_stream(spark, base, ST.ISSUE_STREAM_SCHEMA, ST.ISSUE_FILES)
+    keyed = ST.current_stream(
+        src, {"Status": F.col("fields.status.name"), "Priority": F.col("fields.priority.name")}
+    )
+    ST.run(ST.change_log_stream(keyed, f"{run}/current", f"{run}/_checkpoint"))
+    winners = ST.read_change_log(spark, f"{run}/current", keyed.schema, ["key"])
+    return SUM.priority_counts(SEL.open_rows(winners, t.open_statuses), t.projects)
+
+
+def stream_page_monitor(spark: SparkSession, base: str) -> DataFrame:
+    """Offsets whose requests failed and that no successful request has fetched yet."""
+    run = new_run_dir(spark, "stream_page_monitor")
+    keyed = ST.page_failures_stream(ST.file_stream(spark, base, ST.PAGE_LOG_STREAM_SCHEMA, ST.PAGE_LOG_FILES))
+    ST.run(ST.change_log_stream(keyed, f"{run}/offsets", f"{run}/_checkpoint"))
+    state = ST.read_change_log(spark, f"{run}/offsets", keyed.schema, ["batch", "project", "start_at"])
+    return state.where((F.col("failures") > 0) & (F.col("successes") == 0)).select(
+        "batch", "project", "start_at", "failures", "last_error"
+    )
+
+
+def stream_comment_refresh(spark: SparkSession, base: str) -> DataFrame:
+    """The latest fetched comment list of every key, from the stream of comment fetches."""
+    run = new_run_dir(spark, "stream_comment_refresh")
+    keyed = ST.comment_fetch_stream(ST.file_stream(spark, base, ST.COMMENT_STREAM_SCHEMA, ST.COMMENT_FILES))
+    ST.run(ST.change_log_stream(keyed, f"{run}/latest", f"{run}/_checkpoint"))
+    return ST.read_change_log(spark, f"{run}/latest", keyed.schema, ["key"])

@@ -525,6 +525,110 @@ FROM pos"""
 
 UPSERT_ISSUE_BATCH_SQL = CURRENT_ISSUES_SQL
 
+STREAM_PAGE_MONITOR_SQL = """SELECT batch, project, start_at,
+  CAST(count(*) FILTER (WHERE error IS NOT NULL) AS BIGINT) AS failures,
+  arg_max(error, fetched_at) FILTER (WHERE error IS NOT NULL) AS last_error
+FROM page_log GROUP BY batch, project, start_at
+HAVING count(*) FILTER (WHERE error IS NOT NULL) > 0 AND count(*) FILTER (WHERE error IS NULL) = 0"""
+
+STREAM_COMMENT_REFRESH_SQL = """SELECT key, timezone('UTC', fetched_at) AS fetched_at, comment IS NULL AS absent,
+  CAST(len(comment.comments) AS INTEGER) AS n_comments, comment.comments[-1].id AS last_comment_id
+FROM (SELECT *, row_number() OVER (PARTITION BY key ORDER BY fetched_at DESC) AS rn FROM comment_refresh)
+WHERE rn = 1"""
+
+STREAM_OPEN_PRIORITY_COUNTS_SQL = f"""WITH {CURRENT_CTE}, {_DOMAIN},
+c AS (SELECT key, project, fields.status.name AS Status, fields.priority.name AS Priority FROM cur),
+o AS (SELECT * FROM c WHERE {_is_open('c')})
+SELECT p.project, d.priority_rank, d.priority,
+  CAST((SELECT count(*) FROM o WHERE o.project = p.project AND o.Priority = d.priority) AS BIGINT) AS issue_count
+FROM projects p, domain d"""
+
+EXPORT_COMMENTS_SQL = f"""WITH {CURRENT_CTE},
+fresh AS (
+  SELECT key, comment FROM (
+    SELECT *, row_number() OVER (PARTITION BY key ORDER BY fetched_at DESC) AS rn FROM comment_refresh) WHERE rn = 1
+),
+chosen AS (
+  SELECT c.key, c.project, CASE WHEN r.key IS NULL THEN 'embedded' ELSE 'refresh' END AS source,
+    CASE WHEN r.key IS NULL THEN c.fields.comment.comments ELSE r.comment.comments END AS cs
+  FROM cur c LEFT JOIN fresh r USING (key)
+),
+e AS (SELECT key, project, source, cs, unnest(range(1, len(cs) + 1)) AS pos FROM chosen WHERE len(cs) > 0)
+SELECT key, project, source, CAST(pos AS INTEGER) AS pos, cs[pos].id AS comment_id,
+  cs[pos].author.displayName AS Author, cs[pos].body AS Body, {_date_fix('cs[pos].updated')} AS Updated
+FROM e"""
+
+_STAMP = "' [02/04/2018 (10:15:00)]'"
+_FLAT = ("ID, Summary, Status, Issue_Type, Sprint, Type, Components, Priority, Assignee, Reporter, "
+         "Date_Created, Date_Updated, Resolution, Description, Environment, Severity, Latest_Comment")
+_NULL_FLAT = ", ".join(
+    f"CAST(NULL AS VARCHAR) AS {c.strip()}" if c.strip() != "Priority" else "d.priority AS Priority"
+    for c in _FLAT.split(",")
+)
+
+BUG_REPORT_SQL = f"""WITH {OPEN_ROWS_CTE}, {_DOMAIN},
+allv AS (
+  SELECT r.project, 'all' AS view, CAST(NULL AS VARCHAR) AS section,
+    row_number() OVER (PARTITION BY r.project ORDER BY r.seq) AS row_number,
+    'All ' || r.project || ' Bugs ' || r.project || ' - ' || p.project_name || ' Count:'
+      || CAST(count(*) OVER (PARTITION BY r.project) AS VARCHAR) || {_STAMP} AS title,
+    CAST(NULL AS BIGINT) AS issue_count, {_FLAT}
+  FROM report_rows r JOIN projects p USING (project)
+),
+openv AS (
+  SELECT r.project, 'open' AS view, CAST(NULL AS VARCHAR) AS section,
+    row_number() OVER (PARTITION BY r.project ORDER BY r.seq) AS row_number,
+    'Open ' || r.project || ' Bugs ' || r.project || ' - ' || p.project_name || ' Count:'
+      || CAST(count(*) OVER (PARTITION BY r.project) AS VARCHAR) || {_STAMP} AS title,
+    CAST(NULL AS BIGINT) AS issue_count, {_FLAT}
+  FROM open_rows r JOIN projects p USING (project)
+),
+itemv AS (
+  SELECT r.project, 'by_item' AS view, r.Components AS section,
+    row_number() OVER (PARTITION BY r.project, r.Components ORDER BY r.seq) AS row_number,
+    'Open ' || r.project || ' Bugs by Item ' || r.project || ' - ' || p.project_name || ' Count:'
+      || CAST(count(*) OVER (PARTITION BY r.project, r.Components) AS VARCHAR) || {_STAMP} AS title,
+    CAST(NULL AS BIGINT) AS issue_count, {_FLAT}
+  FROM open_rows r JOIN projects p USING (project)
+),
+prio AS (
+  SELECT p.project, 'priority' AS view, CAST(NULL AS VARCHAR) AS section, d.priority_rank AS row_number,
+    CAST(NULL AS VARCHAR) AS title,
+    CAST((SELECT count(*) FROM open_rows o WHERE o.project = p.project AND o.Priority = d.priority) AS BIGINT) AS issue_count,
+    {_NULL_FLAT}
+  FROM projects p, domain d
+)
+SELECT project, view, section, CAST(row_number AS BIGINT) AS row_number, title, issue_count, {_FLAT} FROM allv
+UNION ALL SELECT project, view, section, CAST(row_number AS BIGINT), title, issue_count, {_FLAT} FROM openv
+UNION ALL SELECT project, view, section, CAST(row_number AS BIGINT), title, issue_count, {_FLAT} FROM itemv
+UNION ALL SELECT project, view, section, CAST(row_number AS BIGINT), title, issue_count, {_FLAT} FROM prio"""
+
+WRITE_REPORT_SQL = BUG_REPORT_SQL
+
+_INDEX_BODY = REPORT_INDEX_SQL.split(f"WITH {OPEN_ROWS_CTE},", 1)[1]
+
+REPORT_TITLE_SQL = f"""WITH {OPEN_ROWS_CTE},
+idx AS (WITH {_INDEX_BODY.strip()})
+SELECT i.project, i.view, CAST(NULL AS VARCHAR) AS section, false AS is_section,
+  i.label || ' ' || i.project || ' - ' || p.project_name || ' Count:' || CAST(i.row_count AS VARCHAR) || {_STAMP} AS title
+FROM idx i JOIN projects p USING (project)
+UNION ALL
+SELECT o.project, 'by_item', o.Components, true,
+  'Open ' || o.project || ' Bugs by Item ' || o.project || ' - ' || p.project_name || ' Count:'
+    || CAST(count(*) AS VARCHAR) || {_STAMP}
+FROM open_rows o JOIN projects p USING (project) GROUP BY o.project, o.Components, p.project_name"""
+
+EXTEND_REPORT_SQL = f"""WITH {OPEN_ROWS_CTE},
+idx AS (WITH {_INDEX_BODY.strip()}),
+added AS (
+  SELECT project, count(*) AS row_count FROM (SELECT DISTINCT project, Assignee FROM open_rows) GROUP BY project
+)
+SELECT position, project, view, label, row_count FROM idx
+UNION ALL
+SELECT CAST((SELECT max(position) FROM idx) + row_number() OVER (ORDER BY project) AS INTEGER), project, 'by_assignee',
+  'Open ' || project || ' Bugs by Assignee', CAST(row_count AS BIGINT)
+FROM added"""
+
 _QUERIES = {
     "extract_fields": EXTRACT_FIELDS_SQL,
     "scan_issues": SCAN_ISSUES_SQL,
@@ -581,6 +685,16 @@ _QUERIES = {
     "apply_transforms": APPLY_TRANSFORMS_SQL,
     "render_cells": RENDER_CELLS_SQL,
     "land_issues": LAND_ISSUES_SQL,
+    "stream_land_issues": LAND_ISSUES_SQL,
+    "stream_current_issues": CURRENT_ISSUES_SQL,
+    "stream_open_priority_counts": STREAM_OPEN_PRIORITY_COUNTS_SQL,
+    "stream_page_monitor": STREAM_PAGE_MONITOR_SQL,
+    "stream_comment_refresh": STREAM_COMMENT_REFRESH_SQL,
+    "export_comments": EXPORT_COMMENTS_SQL,
+    "bug_report": BUG_REPORT_SQL,
+    "write_report": WRITE_REPORT_SQL,
+    "report_title": REPORT_TITLE_SQL,
+    "extend_report": EXTEND_REPORT_SQL,
 }
 
 
