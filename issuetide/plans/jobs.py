@@ -42,18 +42,26 @@ def _tables(spark: SparkSession, base: str) -> IssueTables:
     return IssueTables(spark, base)
 
 
-def _report_rows(t: IssueTables) -> tuple[list[X.FieldSpec], DataFrame]:
+def _report_rows(t: IssueTables, *columns: str) -> tuple[list[X.FieldSpec], DataFrame]:
+    """Report rows; with ``columns`` only those flat columns are built.
+
+    Naming the columns matters at scale: nested-field pruning at the Parquet
+    scan sees the projection before duplicate positions are removed, so
+    building only the needed columns keeps wide fields (descriptions,
+    comments) from being read at all.
+    """
     specs = X.field_specs(t.field_map)
-    return specs, REP.report_rows(t.issues, t.page_log, t.projects, specs)
+    used = [s for s in specs if not columns or s.column in columns]
+    return specs, REP.report_rows(t.issues, t.page_log, t.projects, used)
 
 
-def _flagged(t: IssueTables) -> tuple[list[X.FieldSpec], DataFrame]:
-    specs, rows = _report_rows(t)
+def _flagged(t: IssueTables, *columns: str) -> tuple[list[X.FieldSpec], DataFrame]:
+    specs, rows = _report_rows(t, *(columns and (*columns, "Status")))
     return specs, SEL.open_flag(rows, t.open_statuses)
 
 
-def _open_rows(t: IssueTables) -> tuple[list[X.FieldSpec], DataFrame]:
-    specs, rows = _report_rows(t)
+def _open_rows(t: IssueTables, *columns: str) -> tuple[list[X.FieldSpec], DataFrame]:
+    specs, rows = _report_rows(t, *(columns and (*columns, "Status")))
     return specs, SEL.open_rows(rows, t.open_statuses)
 
 
@@ -356,7 +364,7 @@ def render_cells(spark: SparkSession, base: str) -> DataFrame:
 
 def filter_project(spark: SparkSession, base: str, project: str = "PAY") -> DataFrame:
     """Report rows of one project by exact code."""
-    _, rows = _report_rows(_tables(spark, base))
+    _, rows = _report_rows(_tables(spark, base), "ID")
     return SEL.filter_project(rows, project).select(*POSITION_OUT, "ID")
 
 
@@ -364,13 +372,13 @@ def filter_status(
     spark: SparkSession, base: str, statuses: Sequence[str] = ("In Test", "Failed")
 ) -> DataFrame:
     """Report rows whose status is listed (exact)."""
-    _, rows = _report_rows(_tables(spark, base))
+    _, rows = _report_rows(_tables(spark, base), "ID", "Status")
     return SEL.filter_status(rows, list(statuses)).select(*POSITION_OUT, "ID", "Status")
 
 
 def filter_equals(spark: SparkSession, base: str) -> DataFrame:
     """Null-safe equality filters: null priority, and Components equal to ''."""
-    _, rows = _report_rows(_tables(spark, base))
+    _, rows = _report_rows(_tables(spark, base), "ID", "Priority", "Components")
     a = SEL.filter_equals(rows, "Priority", None).select(F.lit("priority_null").alias("which"), *POSITION_OUT, "ID")
     b = SEL.filter_equals(rows, "Components", "").select(
         F.lit("components_empty").alias("which"), *POSITION_OUT, "ID"
@@ -380,7 +388,7 @@ def filter_equals(spark: SparkSession, base: str) -> DataFrame:
 
 def open_issues(spark: SparkSession, base: str) -> DataFrame:
     """Report rows open for their own project."""
-    _, rows = _open_rows(_tables(spark, base))
+    _, rows = _open_rows(_tables(spark, base), "ID")
     return rows.select(*POSITION_OUT, "ID", "Status")
 
 
@@ -388,7 +396,7 @@ def append_issues(
     spark: SparkSession, base: str, requested: Sequence[str] = ("PAY", "HELP", "PAY")
 ) -> DataFrame:
     """Report rows of the requested projects, in request order, duplicates kept."""
-    _, rows = _report_rows(_tables(spark, base))
+    _, rows = _report_rows(_tables(spark, base), "ID")
     return SEL.append_requested(spark, rows, list(requested)).select(
         "request_no", "project", "batch", "seq", "ID"
     )
@@ -396,14 +404,14 @@ def append_issues(
 
 def number_rows(spark: SparkSession, base: str) -> DataFrame:
     """Place of each report row in fetch order within its project."""
-    _, rows = _report_rows(_tables(spark, base))
+    _, rows = _report_rows(_tables(spark, base), "ID")
     return number_within(rows.select(*POSITION_OUT), ["project"], "seq", "row_number")
 
 
 def view_counts(spark: SparkSession, base: str) -> DataFrame:
     """Rows of each report view per catalog project, zeros kept."""
     t = _tables(spark, base)
-    _, flagged = _flagged(t)
+    _, flagged = _flagged(t, "Status")
     return SUM.view_counts(flagged, t.projects)
 
 
@@ -415,7 +423,7 @@ def field_fill_rates(spark: SparkSession, base: str) -> DataFrame:
 
 def open_by_status(spark: SparkSession, base: str) -> DataFrame:
     """Report rows per status and whether that status is open in the project."""
-    _, flagged = _flagged(_tables(spark, base))
+    _, flagged = _flagged(_tables(spark, base), "Status")
     return flagged.groupBy("project", "Status").agg(
         F.count(F.lit(1)).alias("n_rows"), F.max("is_open").alias("is_open")
     )
@@ -424,7 +432,7 @@ def open_by_status(spark: SparkSession, base: str) -> DataFrame:
 def project_summary(spark: SparkSession, base: str) -> DataFrame:
     """One summary row per catalog project."""
     t = _tables(spark, base)
-    _, flagged = _flagged(t)
+    _, flagged = _flagged(t, "Priority", "Components")
     return SUM.project_summary(flagged, t.projects)
 
 
@@ -433,13 +441,13 @@ def project_summary(spark: SparkSession, base: str) -> DataFrame:
 
 def open_by_assignee(spark: SparkSession, base: str) -> DataFrame:
     """Open rows per project and assignee (unassigned one group)."""
-    _, rows = _open_rows(_tables(spark, base))
+    _, rows = _open_rows(_tables(spark, base), "Assignee")
     return SUM.count_by(rows, ["project", "Assignee"], "open_count")
 
 
 def component_priority_matrix(spark: SparkSession, base: str) -> DataFrame:
     """Open rows per project, component section and fixed priority rank."""
-    _, rows = _open_rows(_tables(spark, base))
+    _, rows = _open_rows(_tables(spark, base), "Components", "Priority")
     rank = F.array_position(F.array(*[F.lit(x) for x in PRIORITY_LABELS]), F.col("Priority")).cast("int")
     return (
         rows.where(F.col("Priority").isin(list(PRIORITY_LABELS)))
@@ -450,38 +458,38 @@ def component_priority_matrix(spark: SparkSession, base: str) -> DataFrame:
 
 def sprint_open_counts(spark: SparkSession, base: str) -> DataFrame:
     """Open rows per project and sprint name."""
-    _, rows = _open_rows(_tables(spark, base))
+    _, rows = _open_rows(_tables(spark, base), "Sprint")
     return SUM.count_by(rows, ["project", "Sprint"], "open_count")
 
 
 def distinct_components(spark: SparkSession, base: str) -> DataFrame:
     """Distinct whole Components strings among each project's open rows."""
-    _, rows = _open_rows(_tables(spark, base))
+    _, rows = _open_rows(_tables(spark, base), "Components")
     return SUM.component_counts(rows)
 
 
 def component_sections(spark: SparkSession, base: str) -> DataFrame:
     """Open rows with the size of their component section."""
-    _, rows = _open_rows(_tables(spark, base))
+    _, rows = _open_rows(_tables(spark, base), "ID", "Components")
     return SUM.component_sections(rows.select(*POSITION_OUT, "ID", "Components"))
 
 
 def section_offsets(spark: SparkSession, base: str) -> DataFrame:
     """Start row of each stacked component section."""
-    _, rows = _open_rows(_tables(spark, base))
+    _, rows = _open_rows(_tables(spark, base), "Components")
     return SUM.section_offsets(rows)
 
 
 def sort_sections(spark: SparkSession, base: str) -> DataFrame:
     """Open rows ordered by section (Components, null first), then fetch order."""
-    _, rows = _open_rows(_tables(spark, base))
+    _, rows = _open_rows(_tables(spark, base), "Components")
     return SUM.sort_sections(rows.select(*POSITION_OUT, "Components"))
 
 
 def priority_counts(spark: SparkSession, base: str) -> DataFrame:
     """Open rows per catalog project at the five fixed priorities, zeros kept."""
     t = _tables(spark, base)
-    _, rows = _open_rows(t)
+    _, rows = _open_rows(t, "Priority")
     return SUM.priority_counts(rows, t.projects)
 
 
@@ -490,7 +498,7 @@ def priority_matrix(
 ) -> DataFrame:
     """Priority counts side by side, one column per listed project."""
     t = _tables(spark, base)
-    _, rows = _open_rows(t)
+    _, rows = _open_rows(t, "Priority")
     return SUM.priority_matrix(SUM.priority_counts(rows, t.projects), list(projects))
 
 
@@ -498,7 +506,7 @@ def order_by_domain(
     spark: SparkSession, base: str, project_order: Sequence[str] = ("PAY", "CORE", "HELP")
 ) -> DataFrame:
     """Open counts per project and priority in declared order."""
-    _, rows = _open_rows(_tables(spark, base))
+    _, rows = _open_rows(_tables(spark, base), "Priority")
     return SUM.order_by_domain(rows, list(project_order))
 
 
@@ -512,19 +520,19 @@ def flag_conditions() -> list[R.Condition]:
 
 def flag_cells(spark: SparkSession, base: str) -> DataFrame:
     """Per open row, whether any condition holds for its Priority and Severity cells."""
-    _, rows = _open_rows(_tables(spark, base))
+    _, rows = _open_rows(_tables(spark, base), *FLAG_COLUMNS)
     return R.flag_cells(rows, FLAG_COLUMNS, flag_conditions())
 
 
 def count_matches(spark: SparkSession, base: str) -> DataFrame:
     """Cells of the flag rule matching each condition, in condition order."""
-    _, rows = _open_rows(_tables(spark, base))
+    _, rows = _open_rows(_tables(spark, base), *FLAG_COLUMNS)
     return R.count_matches(rows, FLAG_COLUMNS, flag_conditions())
 
 
 def custom_conditions(spark: SparkSession, base: str) -> DataFrame:
     """Row-level conditions reading other cells and the previous open row."""
-    _, rows = _open_rows(_tables(spark, base))
+    _, rows = _open_rows(_tables(spark, base), "Priority", "Assignee")
     with_prev = previous_in_order(rows, ["project"], ["Status"], "seq", "prev")
     urgent = F.coalesce((F.col("Priority") == F.lit("P1 V. High")) & F.col("Assignee").isNull(), F.lit(False))
     changed = F.col("prev").isNotNull() & ~F.col("prev.Status").eqNullSafe(F.col("Status"))
@@ -578,14 +586,14 @@ def extend_report(spark: SparkSession, base: str, run_time: _dt.datetime = DEFAU
 def report_index(spark: SparkSession, base: str) -> DataFrame:
     """The report's tables in creation order with labels, counts and paths."""
     t = _tables(spark, base)
-    _, flagged = _flagged(t)
+    _, flagged = _flagged(t, "Status")
     return REP.report_index(SUM.view_counts(flagged, t.projects))
 
 
 def report_title(spark: SparkSession, base: str, run_time: _dt.datetime = DEFAULT_RUN_TIME) -> DataFrame:
     """Title line of every listed table and every by-item section."""
     t = _tables(spark, base)
-    _, flagged = _flagged(t)
+    _, flagged = _flagged(t, "Components")
     index = REP.report_index(SUM.view_counts(flagged, t.projects))
     return REP.report_titles(index, flagged.where(F.col("is_open")), t.projects, run_time)
 

@@ -28,9 +28,9 @@ from ..config import (
 from ..functions.dates import format_file_suffix, format_run_stamp
 from ..session import by_project
 from ..functions.transforms import TransformRegistry
-from ..operators.extract import FieldSpec, flatten
+from ..operators.extract import FieldSpec, distinct_positions, flatten
 from ..operators.ordering import _join_on_groups, number_within
-from ..operators.scans import scan_rows
+from ..operators.scans import latest_complete_scans
 from ..operators.selection import open_flag
 from ..operators.summary import component_counts, priority_counts, view_counts
 
@@ -45,8 +45,14 @@ def report_rows(
     specs: list[FieldSpec],
     registry: TransformRegistry | None = None,
 ) -> DataFrame:
-    """Flat rows at the positions of each catalog project's latest complete scan."""
-    return flatten(scan_rows(issues, page_log, projects), specs, registry)
+    """Flat rows at the positions of each catalog project's latest complete scan.
+
+    The projection is applied before the filter to the chosen scans so that
+    Parquet reads only the nested fields the mapping names.
+    """
+    flat = flatten(issues, specs, registry, dedupe=False)
+    chosen = latest_complete_scans(page_log, projects)
+    return distinct_positions(flat.join(chosen, ["batch", "project"], "left_semi"))
 
 
 def flagged_report_rows(
@@ -203,7 +209,9 @@ def report_titles(
 
 
 # CSV settings that keep '' and null apart and keep outer spaces, commas,
-# quotes and line breaks.
+# quotes and line breaks.  Null is written as an empty unquoted field and ''
+# as a quoted empty field; on reading, the null marker is a lone NUL so that
+# only the unquoted empty field comes back as null.
 CSV_WRITE_OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -212,7 +220,7 @@ CSV_WRITE_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
     "encoding": "UTF-8",
 }
-CSV_READ_OPTIONS = {**CSV_WRITE_OPTIONS, "multiLine": "true"}
+CSV_READ_OPTIONS = {**CSV_WRITE_OPTIONS, "multiLine": "true", "nullValue": "\u0000", "emptyValue": ""}
 
 
 def report_folder(out_dir: str, run_time: _dt.datetime = DEFAULT_RUN_TIME) -> str:
