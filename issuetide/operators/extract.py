@@ -18,7 +18,6 @@ from pyspark.sql.types import ArrayType, MapType, StructType
 from ..config import MAX_CONFIG_ROWS
 from ..functions.paths import get_path, path_type
 from ..functions.transforms import TransformRegistry, apply_when_truthy, as_text
-from ..schema import POSITION_KEYS
 
 OUTPUT_KEYS = ("project", "batch", "seq")
 UNWRITABLE = "<ERROR WRITING VALUE>"
@@ -64,8 +63,14 @@ def field_specs(field_map: DataFrame, limit: int = MAX_CONFIG_ROWS) -> list[Fiel
 
 
 def distinct_positions(df: DataFrame) -> DataFrame:
-    """One row per delivered position; copies of a position are identical."""
-    return df.dropDuplicates(list(POSITION_KEYS))
+    """One row per delivered position.
+
+    Rows delivered at one position (a page landed twice) are identical
+    copies, and so are their projections; a plain ``distinct`` removes them
+    with a hash aggregate (partial in every task, then one shuffle on the
+    whole row), which is cheaper than keeping the first row per key.
+    """
+    return df.distinct()
 
 
 def flat_columns(

@@ -36,7 +36,7 @@ def check_positions(issues: DataFrame, projects: DataFrame) -> DataFrame:
     Checks, in order: 'no fields', 'unknown project' (exact code),
     'bad key', 'no created' (null or '').
     """
-    rows = issues.select(*LANDED_COLUMNS).dropDuplicates(list(POSITION_KEYS))
+    rows = issues.select(*LANDED_COLUMNS).distinct()
     known = projects.select(F.col("project").alias("_known")).distinct()
     tagged = rows.join(known, F.col("project") == F.col("_known"), "left")
     created = F.col("fields.created")

@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime as _dt
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
@@ -30,7 +31,7 @@ from ..operators import scans as S
 from ..operators import selection as SEL
 from ..operators import summary as SUM
 from ..operators.ordering import number_within, previous_in_order
-from ..session import by_project, materialize, new_run_dir
+from ..session import by_project, new_run_dir
 from ..sources.tables import IssueTables
 from ..streaming import jobs as ST
 from . import report as REP
@@ -554,14 +555,18 @@ def _save_report(
 ) -> tuple[str, DataFrame]:
     t = _tables(spark, base)
     specs, flagged = _flagged(t)
-    # The flat rows feed four views and the index: materialise them once in
-    # the shared work folder instead of recomputing the scan for each.
-    flagged = materialize(flagged, job, "flat_rows")
-    report = REP.bug_report(flagged, t.projects, specs, run_time)
+    # The flat rows feed four views and the index: keep them (memory, then
+    # local disk) instead of recomputing the scan for each.  A lost executor
+    # only recomputes its partitions from the plan.
+    flagged = flagged.persist(StorageLevel.MEMORY_AND_DISK)
+    numbered = REP.numbered_rows(flagged, t.projects).persist(StorageLevel.MEMORY_AND_DISK)
+    report = REP.bug_report(flagged, t.projects, specs, run_time, numbered=numbered)
     folder = REP.report_folder(new_run_dir(spark, job), run_time)
     REP.save_views(report, folder, text=text)
     index = REP.report_index(SUM.view_counts(flagged, t.projects))
     REP.write_index(spark, index, folder, 1)
+    numbered.unpersist()
+    flagged.unpersist()
     return folder, REP.read_views(spark, folder, report.schema)
 
 

@@ -86,6 +86,29 @@ def title_line(label: Column, project: Column, project_name: Column, n: Column,
     )
 
 
+def numbered_rows(
+    flagged: DataFrame, projects: DataFrame, width: int = ORDER_BUCKET_WIDTH
+) -> DataFrame:
+    """Report rows with everything the detail views need, computed in one pass.
+
+    Adds ``project_name``, the project's all and open counts, the row's
+    section size, and three fetch-order numbers: within the project, within
+    the project's open rows and within its component section.  Grouping the
+    open numbering by (project, is_open) numbers closed rows too; those
+    numbers are simply not used.
+    """
+    names = projects.select("project", "project_name")
+    totals = flagged.groupBy("project").agg(
+        F.count(F.lit(1)).alias("_n_all"), F.count_if(F.col("is_open")).alias("_n_open")
+    )
+    sizes = component_counts(flagged.select("project", "Components", "is_open").where(F.col("is_open")))
+    base = flagged.join(names, "project").join(totals, "project")
+    base = _join_on_groups(base, sizes.withColumnRenamed("n_issues", "_n_section"), ["project", "Components"])
+    n = number_within(base, ["project"], "seq", "_rn_all", width)
+    n = number_within(n, ["project", "is_open"], "seq", "_rn_open", width)
+    return number_within(n, ["project", "is_open", "Components"], "seq", "_rn_item", width)
+
+
 def bug_report(
     flagged: DataFrame,
     projects: DataFrame,
@@ -93,6 +116,7 @@ def bug_report(
     run_time: _dt.datetime = DEFAULT_RUN_TIME,
     labels: Sequence[str] = PRIORITY_LABELS,
     width: int = ORDER_BUCKET_WIDTH,
+    numbered: DataFrame | None = None,
 ) -> DataFrame:
     """The four views stacked with a ``view`` column.
 
@@ -101,44 +125,30 @@ def bug_report(
     * ``by_item``: the open rows again, ``section`` their Components value,
       numbered within the section;
     * ``priority``: five zero-filled rows per catalog project, numbered by rank.
+
+    ``numbered`` may be a kept copy of :func:`numbered_rows`' output, so that
+    saving the views one by one does not recompute it.
     """
     stamp = format_run_stamp(run_time)
-    names = projects.select("project", "project_name")
     flat_cols = [s.column for s in specs]
-    totals = flagged.groupBy("project").agg(
-        F.count(F.lit(1)).alias("_n_all"), F.count_if(F.col("is_open")).alias("_n_open")
-    )
-    base = flagged.join(names, "project").join(totals, "project")
-    opened = base.where(F.col("is_open"))
-    project = F.col("project")
-
-    all_v = number_within(base, ["project"], "seq", "row_number", width).select(
-        "project",
-        F.lit("all").alias("view"),
-        F.lit(None).cast("string").alias("section"),
-        "row_number",
-        title_line(view_label("all", project), project, F.col("project_name"), F.col("_n_all"), stamp).alias("title"),
-        *flat_cols,
-    )
-    open_v = number_within(opened, ["project"], "seq", "row_number", width).select(
-        "project",
-        F.lit("open").alias("view"),
-        F.lit(None).cast("string").alias("section"),
-        "row_number",
-        title_line(view_label("open", project), project, F.col("project_name"), F.col("_n_open"), stamp).alias("title"),
-        *flat_cols,
-    )
-    sizes = component_counts(opened.select("project", "Components"))
-    items = _join_on_groups(opened, sizes, ["project", "Components"])
-    item_v = number_within(items, ["project", "Components"], "seq", "row_number", width).select(
-        "project",
-        F.lit("by_item").alias("view"),
-        F.col("Components").alias("section"),
-        "row_number",
-        title_line(view_label("by_item", project), project, F.col("project_name"), F.col("n_issues"), stamp).alias("title"),
-        *flat_cols,
-    )
-    prio = priority_counts(opened.select("project", "Priority"), projects, labels).select(
+    rows = numbered if numbered is not None else numbered_rows(flagged, projects, width)
+    project, name = F.col("project"), F.col("project_name")
+    opened = rows.where(F.col("is_open"))
+
+    def view(df, v, section, number, count):
+        return df.select(
+            "project",
+            F.lit(v).alias("view"),
+            section.alias("section"),
+            F.col(number).alias("row_number"),
+            title_line(view_label(v, project), project, name, F.col(count), stamp).alias("title"),
+            *flat_cols,
+        )
+
+    all_v = view(rows, "all", F.lit(None).cast("string"), "_rn_all", "_n_all")
+    open_v = view(opened, "open", F.lit(None).cast("string"), "_rn_open", "_n_open")
+    item_v = view(opened, "by_item", F.col("Components"), "_rn_item", "_n_section")
+    prio = priority_counts(flagged.where(F.col("is_open")).select("project", "Priority"), projects, labels).select(
         "project",
         F.lit("priority").alias("view"),
         F.lit(None).cast("string").alias("section"),
