@@ -29,6 +29,7 @@ from ..operators import landing as L
 from ..operators import rules as R
 from ..operators import scans as S
 from ..operators import selection as SEL
+from ..operators import suggest as SUG
 from ..operators import summary as SUM
 from ..operators.ordering import number_within, previous_in_order
 from ..session import by_project, new_run_dir
@@ -676,3 +677,31 @@ def stream_comment_refresh(spark: SparkSession, base: str) -> DataFrame:
     keyed = ST.comment_fetch_stream(ST.file_stream(spark, base, ST.COMMENT_STREAM_SCHEMA, ST.COMMENT_FILES))
     ST.run(ST.change_log_stream(keyed, f"{run}/latest", f"{run}/_checkpoint"))
     return ST.read_change_log(spark, f"{run}/latest", keyed.schema, ["key"])
+
+
+# --------------------------------------------------------------- suggestions
+
+
+def suggest_component(spark: SparkSession, base: str) -> DataFrame:
+    """Suggest a component for open current issues without one.
+
+    Trained on current issues whose components are set (every distinct name
+    of an issue is one training example); the text is the summary and
+    description with a project token.
+    """
+    t = _tables(spark, base)
+    cur = CUR.current_rows(
+        t.issues,
+        {
+            "Status": F.col("fields.status.name"),
+            "summary": F.col("fields.summary"),
+            "description": F.col("fields.description"),
+            "components": F.col("fields.components"),
+        },
+    ).persist(StorageLevel.MEMORY_AND_DISK)
+    model = SUG.fit_suggester(SUG.training_rows(cur))
+    wanted = SEL.open_rows(cur, t.open_statuses).where(
+        F.col("components").isNull() | (F.size("components") == 0)
+    )
+    text = SUG.issue_text(F.col("project"), F.col("summary"), F.col("description"))
+    return SUG.suggest(model, wanted.select("key", "project", text.alias("text")))
