@@ -73,8 +73,12 @@ def land_positions(checked: DataFrame, landed_path: str, quarantine_path: str) -
     """
     spark = checked.sparkSession
     keys = list(POSITION_KEYS)
+    # Only positions of the fetch runs being landed can collide; restricting
+    # the stored side to those runs keeps a small increment from shuffling
+    # the whole landed history.
+    runs = checked.select("batch").distinct()
     seen = [
-        t.select(*keys)
+        t.select(*keys).join(runs, "batch", "left_semi")
         for t in (
             read_if_exists(spark, landed_path, LANDED_SCHEMA),
             read_if_exists(spark, quarantine_path, QUARANTINE_SCHEMA),
