@@ -62,15 +62,24 @@ def field_specs(field_map: DataFrame, limit: int = MAX_CONFIG_ROWS) -> list[Fiel
     return specs
 
 
-def distinct_positions(df: DataFrame) -> DataFrame:
+def distinct_positions(df: DataFrame, keys: tuple[str, ...] = ("batch", "project", "seq")) -> DataFrame:
     """One row per delivered position.
 
     Rows delivered at one position (a page landed twice) are identical
-    copies, and so are their projections; a plain ``distinct`` removes them
-    with a hash aggregate (partial in every task, then one shuffle on the
-    whole row), which is cheaper than keeping the first row per key.
+    copies, and so are their projections.  Copies are rare, so instead of
+    shuffling every wide row (descriptions, comment lists) to group it, the
+    positions seen more than once are found with an aggregate over the three
+    key columns only; rows at other positions pass through without a shuffle
+    and only the repeated ones go through ``distinct``.  The repeated-position
+    table is joined by key: Spark broadcasts it when small and shuffles it
+    otherwise.
     """
-    return df.distinct()
+    repeated = (
+        df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_copies")).where(F.col("_copies") > 1).select(*keys)
+    )
+    once = df.join(repeated, list(keys), "left_anti").select(*df.columns)
+    again = df.join(repeated, list(keys), "left_semi").select(*df.columns).distinct()
+    return once.unionByName(again)
 
 
 def flat_columns(

@@ -18,6 +18,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from ..schema import ISSUE_SCHEMA, POSITION_KEYS
 from ..session import by_project
 from .current import current_issues, winner_order
+from .extract import distinct_positions
 
 LANDED_COLUMNS = ["key", "project", "batch", "seq", "fetched_at", "fields"]
 CURRENT_COLUMNS = ["key", "project", "batch", "seq", "updated_at"]
@@ -36,7 +37,7 @@ def check_positions(issues: DataFrame, projects: DataFrame) -> DataFrame:
     Checks, in order: 'no fields', 'unknown project' (exact code),
     'bad key', 'no created' (null or '').
     """
-    rows = issues.select(*LANDED_COLUMNS).distinct()
+    rows = distinct_positions(issues.select(*LANDED_COLUMNS))
     known = projects.select(F.col("project").alias("_known")).distinct()
     tagged = rows.join(known, F.col("project") == F.col("_known"), "left")
     created = F.col("fields.created")
