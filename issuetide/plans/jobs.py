@@ -561,6 +561,7 @@ def _save_report(
     # only recomputes its partitions from the plan.
     flagged = flagged.persist(StorageLevel.MEMORY_AND_DISK)
     numbered = REP.numbered_rows(flagged, t.projects).persist(StorageLevel.MEMORY_AND_DISK)
+    numbered.count()  # fill the cache once before the views are written side by side
     report = REP.bug_report(flagged, t.projects, specs, run_time, numbered=numbered)
     folder = REP.report_folder(new_run_dir(spark, job), run_time)
     REP.save_views(report, folder, text=text)

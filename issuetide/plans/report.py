@@ -10,6 +10,7 @@ one dataset partitioned by project.
 from __future__ import annotations
 
 import datetime as _dt
+from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
@@ -246,15 +247,20 @@ def save_views(
     Both are partitioned by project.  Filtering the stacked report by view
     prunes the other branches of its union, so each view is computed once;
     the CSV copy is written from the saved Parquet, so the two are the same
-    rows.
+    rows.  The views are independent Spark jobs, submitted together so the
+    scheduler can overlap them.
     """
     spark = report.sparkSession
-    for v in views:
+
+    def save(v: str) -> None:
         by_project(report.where(F.col("view") == F.lit(v))).write.partitionBy("project").parquet(f"{folder}/{v}")
-        if not text:
-            continue
-        saved = spark.read.schema(report.schema).parquet(f"{folder}/{v}").select(*report.columns)
-        by_project(saved).write.partitionBy("project").options(**CSV_WRITE_OPTIONS).csv(f"{folder}/text/{v}")
+        if text:
+            saved = spark.read.schema(report.schema).parquet(f"{folder}/{v}").select(*report.columns)
+            by_project(saved).write.partitionBy("project").options(**CSV_WRITE_OPTIONS).csv(f"{folder}/text/{v}")
+
+    with ThreadPoolExecutor(max_workers=len(views)) as pool:
+        for done in [pool.submit(save, v) for v in views]:
+            done.result()
 
 
 def read_views(
