@@ -12,7 +12,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from ..schema import TABLE_SCHEMAS
+from ..schema import TABLE_SCHEMAS, prune_issue_schema
 
 
 def table_path(base: str, name: str) -> str:
@@ -72,3 +72,13 @@ class IssueTables:
     @property
     def field_map(self) -> DataFrame:
         return self.table("field_map")
+
+
+def read_issues(spark: SparkSession, base: str, source_fields: list[str] | None = None) -> DataFrame:
+    """Issue rows; with ``source_fields`` the field bag holds only those fields.
+
+    This is the list a search would request (see ``select_source_fields``):
+    Parquet then reads nothing else.
+    """
+    schema = prune_issue_schema(source_fields) if source_fields else None
+    return read_table(spark, base, "issues", schema)

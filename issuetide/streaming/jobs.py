@@ -99,6 +99,25 @@ def read_change_log(spark: SparkSession, log_path: str, schema: StructType, keys
     return latest.select(*keys, "_v.*")
 
 
+def compact_change_log(
+    spark: SparkSession, log_path: str, schema: StructType, keys: Sequence[str], target: str
+) -> DataFrame:
+    """Write the latest row per key of a change log to ``target`` and return it.
+
+    The compacted copy keeps the ``_epoch`` of each row, so it can seed a new
+    log (appending later epochs to ``target``) and readers get the same result
+    from far fewer rows.  The original log is left in place.
+    """
+    full = StructType(schema.fields + [StructField("_epoch", LongType())])
+    logged = L.read_if_exists(spark, log_path, full)
+    if logged is None:
+        return spark.createDataFrame([], full)
+    values = [c for c in full.fieldNames() if c not in keys]
+    latest = logged.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("_epoch")).alias("_v"))
+    latest.select(*keys, "_v.*").repartition(*keys).write.parquet(target)
+    return spark.read.schema(full).parquet(target)
+
+
 def current_stream(issues: DataFrame, extra: dict | None = None) -> DataFrame:
     """Streaming aggregate: winning version per key (plus ``extra`` payload columns)."""
     v = issues.where(F.col("fields").isNotNull()).withColumn("updated_at", CUR.updated_at())

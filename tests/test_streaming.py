@@ -58,3 +58,25 @@ def test_land_stream_matches_batch_with_repeats(spark, data_root, scratch):
     L.land_positions(L.check_positions(issues, projects), f"{batch_dir}/landed", f"{batch_dir}/quarantine")
     want = L.read_landing(spark, f"{batch_dir}/landed", f"{batch_dir}/quarantine")
     assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
+
+
+def test_compacted_log_reads_the_same(spark, data_root, scratch):
+    base = f"{data_root}/sf0.001"
+    issues = read_table(spark, base, "issues")
+    inbox = f"{scratch}/inbox"
+    split_files(issues, inbox, 3)
+    keyed = ST.current_stream(ST.file_stream(spark, inbox, ST.ISSUE_STREAM_SCHEMA, "issues*", 1))
+    ST.run(ST.change_log_stream(keyed, f"{scratch}/log", f"{scratch}/ckpt"))
+    before = ST.read_change_log(spark, f"{scratch}/log", keyed.schema, ["key"])
+    compact = ST.compact_change_log(spark, f"{scratch}/log", keyed.schema, ["key"], f"{scratch}/compact")
+    after = ST.read_change_log(spark, f"{scratch}/compact", keyed.schema, ["key"])
+    assert compact.count() == before.count()
+    assert sorted(map(tuple, after.collect()), key=repr) == sorted(map(tuple, before.collect()), key=repr)
+
+
+def test_pruned_issue_reader(spark, data_root):
+    from issuetide.sources.tables import read_issues
+
+    df = read_issues(spark, f"{data_root}/sf0.001", ["status", "priority"])
+    assert df.schema["fields"].dataType.fieldNames() == ["status", "priority"]
+    assert df.count() == read_table(spark, f"{data_root}/sf0.001", "issues").count()
