@@ -114,6 +114,22 @@ def flat_columns(
     return cols
 
 
+# Column expressions of the standard mapping, kept per (Spark context,
+# schema, mapping): building them takes thousands of calls into the JVM, and
+# every job of a session uses the same ones.
+_DEFAULT_COLUMNS: dict[tuple, list[Column]] = {}
+
+
+def default_flat_columns(schema: StructType, specs: list[FieldSpec]) -> list[Column]:
+    """:func:`flat_columns` with the built-in transforms, reused within a session."""
+    from pyspark import SparkContext
+
+    key = (id(SparkContext._active_spark_context), schema.json(), tuple(specs))
+    if key not in _DEFAULT_COLUMNS:
+        _DEFAULT_COLUMNS[key] = flat_columns(schema, specs)
+    return _DEFAULT_COLUMNS[key]
+
+
 def flatten(
     issues: DataFrame,
     specs: list[FieldSpec],
@@ -122,7 +138,10 @@ def flatten(
     dedupe: bool = True,
 ) -> DataFrame:
     """Flat report rows: project, batch, seq, then one text column per title."""
-    cols = flat_columns(issues.schema, specs, registry, bindings)
+    if registry is None and bindings is None:
+        cols = default_flat_columns(issues.schema, specs)
+    else:
+        cols = flat_columns(issues.schema, specs, registry, bindings)
     flat = issues.select(*[F.col(k) for k in OUTPUT_KEYS], *cols)
     return distinct_positions(flat) if dedupe else flat
 
