@@ -24,7 +24,7 @@ def _with_bucket(df: DataFrame, order_col: str, width: int) -> DataFrame:
     return df.withColumn("_bucket", F.floor(F.col(order_col) / F.lit(width)).cast("long"))
 
 
-def _join_on_groups(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Left join on ``keys`` null-safely (a null group is one group)."""
     renamed = right.select(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)], *[
         c for c in right.columns if c not in keys
@@ -58,7 +58,7 @@ def number_within(
         Window.partitionBy(*group_cols, "_bucket").orderBy(order_col, *tie_cols)
     )
     numbered = d.withColumn("_local", local)
-    out = _join_on_groups(numbered, offsets, [*group_cols, "_bucket"])
+    out = join_null_safe(numbered, offsets, [*group_cols, "_bucket"])
     return out.withColumn(name, (F.col("_offset") + F.col("_local")).cast("long")).drop(
         "_bucket", "_local", "_offset"
     )
@@ -89,7 +89,7 @@ def previous_in_order(
         "_bucket",
         F.lag("_last").over(Window.partitionBy(*group_cols).orderBy("_bucket")).alias("_bucket_prev"),
     )
-    out = _join_on_groups(d, prev_bucket, [*group_cols, "_bucket"])
+    out = join_null_safe(d, prev_bucket, [*group_cols, "_bucket"])
     return out.withColumn(name, F.coalesce("_local_prev", "_bucket_prev")).drop(
         "_bucket", "_local_prev", "_bucket_prev"
     )

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ..config import ORDER_BUCKET_WIDTH, PRIORITY_LABELS
 from .extract import FieldSpec
-from .ordering import _join_on_groups, number_within
+from .ordering import join_null_safe, number_within
 
 
 def priority_domain_array(labels: Sequence[str] = PRIORITY_LABELS) -> Column:
@@ -97,7 +97,7 @@ def component_counts(open_rows: DataFrame) -> DataFrame:
 def component_sections(open_rows: DataFrame) -> DataFrame:
     """Open rows with the size of their section (same project and Components)."""
     sizes = component_counts(open_rows).withColumnRenamed("n_issues", "section_size")
-    return _join_on_groups(open_rows, sizes, ["project", "Components"])
+    return join_null_safe(open_rows, sizes, ["project", "Components"])
 
 
 def section_offsets(open_rows: DataFrame) -> DataFrame:
@@ -135,7 +135,7 @@ def sort_sections(open_rows: DataFrame, width: int = ORDER_BUCKET_WIDTH) -> Data
         "project", "Components", F.coalesce(F.sum("n_issues").over(before), F.lit(0)).alias("_start")
     )
     numbered = number_within(open_rows, ["project", "Components"], "seq", "_in_section", width)
-    out = _join_on_groups(numbered, starts, ["project", "Components"])
+    out = join_null_safe(numbered, starts, ["project", "Components"])
     return out.withColumn("order_rank", (F.col("_start") + F.col("_in_section")).cast("long")).drop(
         "_start", "_in_section"
     )

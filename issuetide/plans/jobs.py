@@ -699,7 +699,7 @@ def suggest_component(spark: SparkSession, base: str) -> DataFrame:
             "description": F.col("fields.description"),
             "components": F.col("fields.components"),
         },
-    ).persist(StorageLevel.MEMORY_AND_DISK)
+    )
     model = SUG.fit_suggester(SUG.training_rows(cur))
     wanted = SEL.open_rows(cur, t.open_statuses).where(
         F.col("components").isNull() | (F.size("components") == 0)

@@ -30,7 +30,7 @@ from ..functions.dates import format_file_suffix, format_run_stamp
 from ..session import by_project
 from ..functions.transforms import TransformRegistry
 from ..operators.extract import FieldSpec, distinct_positions, flatten
-from ..operators.ordering import _join_on_groups, number_within
+from ..operators.ordering import join_null_safe, number_within
 from ..operators.scans import latest_complete_scans
 from ..operators.selection import open_flag
 from ..operators.summary import component_counts, priority_counts, view_counts
@@ -104,7 +104,7 @@ def numbered_rows(
     )
     sizes = component_counts(flagged.select("project", "Components", "is_open").where(F.col("is_open")))
     base = flagged.join(names, "project").join(totals, "project")
-    base = _join_on_groups(base, sizes.withColumnRenamed("n_issues", "_n_section"), ["project", "Components"])
+    base = join_null_safe(base, sizes.withColumnRenamed("n_issues", "_n_section"), ["project", "Components"])
     n = number_within(base, ["project"], "seq", "_rn_all", width)
     n = number_within(n, ["project", "is_open"], "seq", "_rn_open", width)
     return number_within(n, ["project", "is_open", "Components"], "seq", "_rn_item", width)

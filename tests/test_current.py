@@ -6,6 +6,7 @@ from issuetide.operators import current as CUR
 from issuetide.operators import landing as L
 
 
+# Issue versions in these tests are made up.
 def issues(spark, rows):
     """rows: (key, project, batch, seq, updated or None, status); fields null when status is 'NULL'."""
     data = []

@@ -10,6 +10,7 @@ from issuetide.functions import transforms as T
 from issuetide.functions.paths import get_path
 from issuetide.schema import COMMENT_SCHEMA
 
+# Dates, names, sprint records and comments below are made up for the tests.
 T0 = "2016-03-11T15:32:28.000+0000"
 
 

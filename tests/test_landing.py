@@ -22,6 +22,7 @@ def test_land_rerun_changes_nothing(spark, data_root, scratch):
 
 def test_reasons_in_order(spark):
     projects = spark.createDataFrame([("AB", "x")], "project string, project_name string")
+    # Made-up issue rows, one per validation outcome.
     rows = [
         ("AB-1", "AB", 1, 1, {"created": "2018"}),
         ("AB-2", "ZZ", 1, 2, None),  # no fields comes first

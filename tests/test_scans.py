@@ -10,6 +10,7 @@ from issuetide.schema import PAGE_LOG_SCHEMA
 T = dt.datetime(2018, 1, 1)
 
 
+# Request logs in these tests are made up.
 def log(spark, rows):
     """rows: (batch, project, start_at, max_results, returned, total, minute, error)."""
     data = [
