@@ -76,21 +76,19 @@ def lookup_keys(current: DataFrame, keys_df: DataFrame) -> DataFrame:
     return current.join(F.broadcast(wanted), "key", "left_semi")
 
 
-def issue_changes(issues: DataFrame) -> DataFrame:
-    """Status and priority changes between consecutive batches delivering a key.
+def batch_versions(issues: DataFrame) -> DataFrame:
+    """One version per (key, batch): the row at the key's smallest seq in the batch.
 
-    A version is the key's row at its smallest seq in a batch.  After the
-    per-(key, batch) reduction a key has at most one row per fetch run, so the
-    window per key stays small.
+    A key has at most one row per fetch run here, so windows per key over
+    these rows stay small however often the key was delivered.
     """
-    from pyspark.sql import Window
-
-    per_batch = (
+    return (
         issues.where(F.col("fields").isNotNull())
         .groupBy("key", "batch")
         .agg(
             F.min_by(
                 F.struct(
+                    F.col("project"),
                     F.col("fields.status.name").alias("status"),
                     F.col("fields.priority.name").alias("priority"),
                 ),
@@ -98,18 +96,29 @@ def issue_changes(issues: DataFrame) -> DataFrame:
             ).alias("v")
         )
     )
+
+
+def consecutive_versions(issues: DataFrame) -> DataFrame:
+    """Each version after a key's first, with the previous version beside it."""
+    from pyspark.sql import Window
+
     w = Window.partitionBy("key").orderBy("batch")
-    prev = per_batch.select(
+    return batch_versions(issues).select(
         "key",
         F.lag("batch").over(w).alias("from_batch"),
         F.col("batch").alias("to_batch"),
         F.lag("v").over(w).alias("pv"),
         "v",
-    )
+    ).where(F.col("from_batch").isNotNull())
+
+
+def issue_changes(issues: DataFrame) -> DataFrame:
+    """Status and priority changes between consecutive batches delivering a key."""
+    prev = consecutive_versions(issues)
     changed = ~F.col("pv.status").eqNullSafe(F.col("v.status")) | ~F.col("pv.priority").eqNullSafe(
         F.col("v.priority")
     )
-    return prev.where(F.col("from_batch").isNotNull() & changed).select(
+    return prev.where(changed).select(
         "key",
         "from_batch",
         "to_batch",

@@ -178,6 +178,39 @@ def issue_changes(spark: SparkSession, base: str) -> DataFrame:
     return CUR.issue_changes(_tables(spark, base).issues)
 
 
+def reopened_issues(spark: SparkSession, base: str) -> DataFrame:
+    """Issues whose status went from not open to open between consecutive fetch runs.
+
+    Open is judged by each version's own project rule; a null status is not
+    open.
+    """
+    t = _tables(spark, base)
+    pairs = CUR.consecutive_versions(t.issues).select(
+        "key",
+        F.col("v.project").alias("project"),
+        "from_batch",
+        "to_batch",
+        F.col("pv.project").alias("old_project"),
+        F.col("pv.status").alias("old_status"),
+        F.col("v.status").alias("new_status"),
+    )
+    flagged = SEL.open_flag(pairs, t.open_statuses, "new_status", "new_open")
+    old_rule = SEL.open_flag(
+        flagged.withColumnRenamed("project", "_new_project").withColumnRenamed("old_project", "project"),
+        t.open_statuses,
+        "old_status",
+        "old_open",
+    )
+    return old_rule.where(F.col("new_open") & ~F.col("old_open")).select(
+        "key",
+        F.col("_new_project").alias("project"),
+        "from_batch",
+        "to_batch",
+        "old_status",
+        "new_status",
+    )
+
+
 def stale_open_issues(
     spark: SparkSession, base: str, run_time: _dt.datetime = DEFAULT_RUN_TIME, days: int = 90
 ) -> DataFrame:

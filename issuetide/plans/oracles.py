@@ -525,6 +525,24 @@ FROM pos"""
 
 UPSERT_ISSUE_BATCH_SQL = CURRENT_ISSUES_SQL
 
+REOPENED_ISSUES_SQL = f"""WITH v AS (
+  SELECT key, batch, min(seq) AS mseq FROM issues WHERE fields IS NOT NULL GROUP BY key, batch
+),
+vv AS (
+  SELECT v.key, v.batch, i.project, i.fields.status.name AS status FROM v
+  JOIN (SELECT DISTINCT key, project, batch, seq, fields FROM issues WHERE fields IS NOT NULL) i
+    ON i.key = v.key AND i.batch = v.batch AND i.seq = v.mseq
+),
+pairs AS (
+  SELECT key, project, batch AS to_batch, status AS new_status,
+    lag(batch) OVER w AS from_batch, lag(status) OVER w AS old_status, lag(project) OVER w AS old_project
+  FROM vv WINDOW w AS (PARTITION BY key ORDER BY batch)
+),
+p AS (SELECT * FROM pairs WHERE from_batch IS NOT NULL),
+newp AS (SELECT p.*, {_is_open('p', 'new_status')} AS new_open FROM p),
+oldp AS (SELECT n.*, {_IS_OPEN.format(r='n', c='old_status').replace('n.project', 'n.old_project')} AS old_open FROM newp n)
+SELECT key, project, from_batch, to_batch, old_status, new_status FROM oldp WHERE new_open AND NOT old_open"""
+
 STREAM_PAGE_MONITOR_SQL = """SELECT batch, project, start_at,
   CAST(count(*) FILTER (WHERE error IS NOT NULL) AS BIGINT) AS failures,
   arg_max(error, fetched_at) FILTER (WHERE error IS NOT NULL) AS last_error
@@ -695,6 +713,7 @@ _QUERIES = {
     "write_report": WRITE_REPORT_SQL,
     "report_title": REPORT_TITLE_SQL,
     "extend_report": EXTEND_REPORT_SQL,
+    "reopened_issues": REOPENED_ISSUES_SQL,
 }
 
 
