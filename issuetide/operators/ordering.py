@@ -46,22 +46,25 @@ def number_within(
     tie_cols: Sequence[str] = (),
 ) -> DataFrame:
     """Add ``name``: 1-based place of each row in ascending ``order_col`` within its group."""
-    d = _with_bucket(df, order_col, width)
-    counts = d.groupBy(*group_cols, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy(*group_cols).orderBy("_bucket").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    offsets = counts.select(
-        *group_cols, "_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset")
-    )
-    local = F.row_number().over(
-        Window.partitionBy(*group_cols, "_bucket").orderBy(order_col, *tie_cols)
-    )
-    numbered = d.withColumn("_local", local)
-    out = join_null_safe(numbered, offsets, [*group_cols, "_bucket"])
-    return out.withColumn(name, (F.col("_offset") + F.col("_local")).cast("long")).drop(
-        "_bucket", "_local", "_offset"
+    keys = [*group_cols, "_bucket"]
+    bucket = F.floor(F.col(order_col) / F.lit(width)).cast("long").alias("_bucket")
+    local = F.row_number().over(Window.partitionBy(*keys).orderBy(order_col, *tie_cols)).alias("_local")
+    numbered = df.select("*", bucket).select("*", local)
+    before = Window.partitionBy(*group_cols).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (
+        numbered.groupBy(*keys)
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .select(
+            *[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)],
+            F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"),
+        )
     )
+    cond = None
+    for i, k in enumerate(keys):
+        c = F.col(k).eqNullSafe(F.col(f"_k{i}"))
+        cond = c if cond is None else cond & c
+    joined = numbered.join(offsets, cond, "left")
+    return joined.select(*df.columns, (F.col("_offset") + F.col("_local")).cast("long").alias(name))
 
 
 def previous_in_order(
