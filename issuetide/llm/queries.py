@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from issuetide.llm.near_duplicates import near_duplicates
 from issuetide.llm.repeated_bytes import remove_repeats
 from issuetide.llm.rows import read_table
 
@@ -19,3 +20,14 @@ def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
         F.size("removed_spans").cast("long").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
     )
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group of near copies: 85 percent of three-word sequences shared."""
+    found = near_duplicates(read_table(spark, folder, "documents"), words=3, percent=85)
+    return found.select(
+        F.col("row.id").alias("doc_id"),
+        "n_shingles",
+        F.col("first_id").alias("component_id"),
+        F.col("row.id").eqNullSafe(F.col("first_id")).alias("kept"),
+    )
