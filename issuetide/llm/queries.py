@@ -8,6 +8,17 @@ from pyspark.sql import functions as F
 from issuetide.llm.near_duplicates import near_duplicates
 from issuetide.llm.repeated_bytes import remove_repeats
 from issuetide.llm.rows import read_table
+from issuetide.llm.shards import write_shards
+from issuetide.llm.source_mix import mix_sources
+from issuetide.llm.url_rules import judge_urls
+
+URL_RULES = (
+    ("org/", "allow"),
+    ("example.org/es/", "block"),
+    ("example.org/en/1", "block"),
+    ("com/fr/", "allow"),
+    ("com/de/", "block"),
+)
 
 
 def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
@@ -31,3 +42,19 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
         F.col("first_id").alias("component_id"),
         F.col("row.id").eqNullSafe(F.col("first_id")).alias("kept"),
     )
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page's URL is allowed, and the rule that says so."""
+    return judge_urls(read_table(spark, folder, "pages"), URL_RULES)
+
+
+def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document a mix by source weight takes."""
+    mixed = mix_sources(read_table(spark, folder, "documents"), weights=(3, 1, 2), share=1.5, most_repeats=2)
+    return mixed.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents, read back from shards of at most 64 MB of text."""
+    return write_shards(read_table(spark, folder, "documents"))
