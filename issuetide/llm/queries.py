@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from issuetide.llm.language import fit_languages, page_languages
 from issuetide.llm.near_duplicates import near_duplicates
 from issuetide.llm.repeated_bytes import remove_repeats
 from issuetide.llm.rows import read_table
 from issuetide.llm.shards import write_shards
 from issuetide.llm.source_mix import mix_sources
+from issuetide.llm.toxicity import fit_toxicity, toxicity_scores
 from issuetide.llm.url_rules import judge_urls
 
 URL_RULES = (
@@ -58,3 +60,22 @@ def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """All documents, read back from shards of at most 64 MB of text."""
     return write_shards(read_table(spark, folder, "documents"))
+
+
+def held_out(ident: str = "doc_id") -> Column:
+    """Whether a document's label is kept from learning."""
+    return F.coalesce(F.crc32(F.col(ident).cast("string").cast("binary")) % 5 == 0, F.lit(False))
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """A toxicity score for each document, learned from four fifths of the labels."""
+    docs = read_table(spark, folder, "documents")
+    model = fit_toxicity(docs, read_table(spark, folder, "labels").where(~held_out()))
+    scores = toxicity_scores(docs.select("doc_id", "text"), model)
+    return scores.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def page_language(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of each page by text, markup and address."""
+    languages, table = fit_languages(read_table(spark, folder, "documents"))
+    return page_languages(read_table(spark, folder, "pages"), languages, table)
