@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from issuetide.llm.benchmark_overlap import benchmark_overlaps
 from issuetide.llm.language import fit_languages, page_languages
 from issuetide.llm.near_duplicates import near_duplicates
 from issuetide.llm.repeated_bytes import remove_repeats
-from issuetide.llm.rows import read_table
+from issuetide.llm.rows import ROW_KEY, read_table, row_key
 from issuetide.llm.shards import write_shards
 from issuetide.llm.source_mix import mix_sources
+from issuetide.llm.text_outliers import judge_texts
 from issuetide.llm.toxicity import fit_toxicity, toxicity_scores
 from issuetide.llm.url_rules import judge_urls
 
@@ -79,3 +81,18 @@ def page_language(spark: SparkSession, folder: str) -> DataFrame:
     """The language of each page by text, markup and address."""
     languages, table = fit_languages(read_table(spark, folder, "documents"))
     return page_languages(read_table(spark, folder, "pages"), languages, table)
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Which benchmark items each document holds passages of."""
+    docs = read_table(spark, folder, "documents")
+    found = benchmark_overlaps(docs, read_table(spark, folder, "benchmark"))
+    items = found.groupBy(ROW_KEY).agg(F.sort_array(F.collect_set("item")).alias("items"))
+    found = docs.select("doc_id", row_key()).join(items, ROW_KEY, "left")
+    return found.select("doc_id", F.col("items").isNotNull().alias("leaked"), F.coalesce("items", F.array().cast(items.schema["items"].dataType)).alias("items"))
+
+
+def text_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts of each document and whether its quality rules keep it."""
+    kept = judge_texts(read_table(spark, folder, "documents"))
+    return kept.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "distance")
