@@ -144,3 +144,23 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, text: st
     return grouped.join(first, "group", "left").select(
         "row", "n_shingles", "group", F.coalesce("first", "row").alias("first"), F.coalesce("first_id", "row.id").alias("first_id")
     )
+
+
+def without_near_copies(docs: DataFrame, words: int = 5, percent: int = 80, text: str = "text", ident: str = "doc_id") -> DataFrame:
+    """``docs`` with one document of each group: the one with the smallest key.
+
+    Rows that repeat an id and a text count as copies, so one of them stays.
+    Texts without words have no copies and all stay.
+    """
+    found = near_duplicates(docs, words, percent, text, ident)
+    # The rest of a group's rows; a row that stays may itself be there twice.
+    surplus = found.where("group is not null").groupBy("row").agg(F.count("*").alias("times"), F.first("first").alias("first"))
+    surplus = materialize(surplus.where("row <> first or times > 1"), "near_duplicates", "surplus")
+    dropped = surplus.where("row <> first").select(F.col("row").alias("_row"))
+    twice = surplus.where("row = first").select(F.col("row").alias("_row"))
+    key = row_key(text, ident)
+    kept = docs.join(dropped, key == F.col("_row"), "left_anti")
+    if not twice.limit(1).count():
+        return kept
+    repeated = kept.join(twice, key == F.col("_row")).dropDuplicates(["_row"]).select(*docs.columns)
+    return kept.join(twice, key == F.col("_row"), "left_anti").unionByName(repeated)

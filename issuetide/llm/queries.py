@@ -15,6 +15,7 @@ from issuetide.llm.source_mix import mix_sources
 from issuetide.llm.text_outliers import judge_texts
 from issuetide.llm.toxicity import fit_toxicity, toxicity_scores
 from issuetide.llm.url_rules import judge_urls
+from issuetide.llm.weak_quality import fit_quality, quality_scores
 
 URL_RULES = (
     ("org/", "allow"),
@@ -96,3 +97,9 @@ def text_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Counts of each document and whether its quality rules keep it."""
     kept = judge_texts(read_table(spark, folder, "documents"))
     return kept.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "distance")
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """A quality score for each document, learned from overlapping heuristics."""
+    docs = read_table(spark, folder, "documents")
+    return quality_scores(docs, fit_quality(docs))

@@ -148,3 +148,13 @@ def toxicity_scores(docs: DataFrame, model: ToxicityModel, text: str = "text") -
     source = docs.select(*rest, F.col(text).cast("string").alias("_text"))
     schema = source.drop("_text").withColumn("score", F.lit(0.0)).schema
     return source.mapInArrow(scored, schema)
+
+
+def without_toxic(docs: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
+    """``docs`` without the texts that count as toxic."""
+
+    def passed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, text):
+            yield batch.filter(pa.array(model.scores(batch.column(text)) < 0.5))
+
+    return docs.mapInArrow(passed, docs.schema)
