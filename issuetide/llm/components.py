@@ -17,7 +17,7 @@ def components(links: DataFrame) -> DataFrame:
     Only (node, node) pairs are shuffled and nothing is gathered per node.
     """
     links = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a <> b").distinct()
-    links = materialize(links, "components")
+    links, before = materialize(links, "components"), None
     while True:
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("root"))
@@ -25,8 +25,10 @@ def components(links: DataFrame) -> DataFrame:
         least = large.groupBy("a").agg(F.min("b").alias("root"))
         small = large.join(least, "a").select(F.col("b").alias("a"), F.col("root").alias("b")).where("a <> b")
         new = materialize(small.unionByName(least.select("a", F.col("root").alias("b"))).distinct(), "components")
-        if not new.exceptAll(links).limit(1).count() and not links.exceptAll(new).limit(1).count():
+        # An unchanged set of links keeps its size and its sum of hashes.
+        after = new.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if after == before:
             break
-        links = new
+        links, before = new, after
     roots = new.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
     return new.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(roots)

@@ -10,8 +10,10 @@ A document's set holds the hashes of its word sequences; its sketch the
    list when each class keeps only its rarest few values; how few follows from
    the similarity.  Lists of common phrases are never formed.
 3. Short lists give all their pairs.  In a long one, a group of near copies,
-   every class is compared with one of them; classes that this leaves in
-   different components are compared directly afterwards.
+   every class is compared with the one that has the fewest values of its own.
+   Classes that this leaves in different components get new lists, now of the
+   rarest members of their full sets.  A copy with too many changes to be
+   linked to any other has only values of its own there, and drops out.
 4. The sketch of the union estimates the similarity of a pair and drops
    clearly different ones; the full sets decide on the others.
 5. Links join classes into components.
@@ -23,7 +25,6 @@ result has one row for every input row, whatever repeats.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -65,20 +66,25 @@ def _full_sets(size: int):
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             found = pa.array([s.view(np.int64) for s in shingle_sets(batch.column("text"), size)], pa.list_(pa.int64()))
-            yield pa.RecordBatch.from_arrays([batch.column("class"), found], ["class", "shingles"])
+            yield pa.RecordBatch.from_arrays([batch.column("class"), found], ["class", "members"])
 
     return sets
 
 
-def _rarest(classes: DataFrame, similarity: float) -> DataFrame:
-    """Inverted lists: (value, class), only with the rarest retained values of each class."""
-    values = classes.select("class", F.size("sketch").alias("held"), F.explode("sketch").alias("value"))
+def _rarest(sets: DataFrame, fewest: Column) -> DataFrame:
+    """Inverted lists (value, class, own, held, rest) with the rarest members of each of the ``sets`` (class, members).
+
+    ``fewest`` is how many members a set shares with any similar one, out of ``held``.
+    ``own`` counts the members that no other set has, ``rest`` those from this value on in the common order.
+    """
+    values = sets.select("class", F.size("members").alias("held"), F.explode("members").alias("value"))
     often = values.groupBy("value").agg(F.count("*").alias("often")).where("often > 1")
     # Values held once come first in the order, but need no list.
     shared = values.join(often, "value").groupBy("class", "held").agg(F.sort_array(F.collect_list(F.struct("often", "value"))).alias("shared"))
-    fewest = F.when(F.col("held") < SKETCH, F.ceil(F.col("held") * similarity)).otherwise(_fewest_shared(similarity))
-    first = F.col("held") - fewest + 1 - (F.col("held") - F.size("shared"))
-    return shared.where(first > 0).select("class", F.explode(F.slice("shared", F.lit(1), first.cast("int"))).alias("s")).select("s.value", "class")
+    shared = shared.withColumn("own", F.col("held") - F.size("shared"))
+    first = F.col("held") - fewest + 1 - F.col("own")
+    listed = shared.where(first > 0).select("class", "own", "held", F.posexplode(F.slice("shared", F.lit(1), first.cast("int"))).alias("place", "s"))
+    return listed.select("s.value", "class", "own", "held", (F.col("held") - F.col("own") - F.col("place")).alias("rest"))
 
 
 def _alike(a: Column, b: Column, similarity: float) -> Column:
@@ -104,9 +110,23 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, text: st
     )
     classes = rows.where("class is not null").groupBy("class").agg(F.min("row").alias("row"), F.first("n_shingles").alias("n"), F.first("sketch").alias("sketch"))
     classes = materialize(classes, "near_duplicates", "classes")
-    lists = materialize(_rarest(classes, similarity), "near_duplicates", "lists")
-    sizes = lists.groupBy("value").agg(F.count("*").alias("length"), F.min("class").alias("head")).where("length > 1")
-    listed = lists.join(sizes, "value")
+    whole = F.floor((F.col("held") * percent + 99) / 100)
+    fewest = F.when(F.col("held") < SKETCH, whole).otherwise(_fewest_shared(similarity))
+    lists = materialize(_rarest(classes.select("class", F.col("sketch").alias("members")), fewest), "near_duplicates", "lists")
+
+    def headed(lists: DataFrame) -> DataFrame:
+        """Lists of more than one class, with their ``length`` and their class with the fewest values of its own."""
+        head = F.min_by("class", F.struct("own", "class")).alias("head")
+        return lists.join(lists.groupBy("value").agg(F.count("*").alias("length"), head).where("length > 1"), "value")
+
+    def with_head(lists: DataFrame) -> DataFrame:
+        return lists.where("class <> head").select(F.least("head", "class").alias("a"), F.greatest("head", "class").alias("b"))
+
+    def full_sets(needed: DataFrame) -> DataFrame:
+        """``class`` and ``members`` for the classes of ``needed``."""
+        one = needed.distinct().join(classes.select("class", "row"), "class")
+        sets = source.join(one, "row").select("class", "text").mapInArrow(_full_sets(words), "class binary, members array<long>")
+        return materialize(sets.dropDuplicates(["class"]), "near_duplicates", "sets")
 
     def linked(pairs: DataFrame) -> DataFrame:
         """The pairs (a, b) whose full sets are similar enough."""
@@ -115,28 +135,35 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, text: st
         near = F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent
         likely = pairs.distinct().join(a, "a").join(b, "b").where(near).where(_alike(F.col("sketch_a"), F.col("sketch_b"), similarity))
         likely = materialize(likely.select("a", "b"), "near_duplicates", "likely")
-        needed = likely.select(F.explode(F.array("a", "b")).alias("class")).distinct().join(classes.select("class", "row"), "class")
-        sets = source.join(needed, "row").select("class", "text").mapInArrow(_full_sets(words), "class binary, shingles array<long>")
-        sets = materialize(sets.dropDuplicates(["class"]), "near_duplicates", "sets")
+        sets = full_sets(likely.select(F.explode(F.array("a", "b")).alias("class")))
         both = likely.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
         shared = F.size(F.array_intersect("set_a", "set_b"))
         return both.where(shared * 100 >= (F.size("set_a") + F.size("set_b") - shared) * percent).select("a", "b")
 
+    listed = headed(lists)
     short, long = listed.where(F.col("length") <= LONG_LIST), listed.where(F.col("length") > LONG_LIST)
     pairs = short.select("value", F.col("class").alias("a")).join(short.select("value", F.col("class").alias("b")), "value").where("a < b")
-    heads = long.where("class <> head").select(F.col("head").alias("a"), F.col("class").alias("b"))
-    links = materialize(linked(pairs.select("a", "b").unionByName(heads)), "near_duplicates", "links")
+    links = materialize(linked(pairs.select("a", "b").unionByName(with_head(long))), "near_duplicates", "links")
     found = components(links)
 
-    # Classes of one long list that are still apart.
-    label = F.coalesce("component", "class").alias("component")
-    apart = long.select("value", "class").join(found, F.col("class") == F.col("node"), "left").select("value", "class", label)
-    several = apart.groupBy("value").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high").select("value")
-    apart = materialize(apart.join(several, "value"), "near_duplicates", "apart")
-    if apart.limit(1).count():
-        other = apart.select("value", F.col("class").alias("b"), F.col("component").alias("other"))
-        rest = apart.withColumnRenamed("class", "a").join(other, "value").where("a < b and component <> other").select("a", "b")
-        found = components(reduce(DataFrame.unionByName, [links, linked(rest)]))
+    def apart(lists: DataFrame) -> DataFrame:
+        """Lists (value, class, component) whose classes are in several components."""
+        labelled = lists.join(found, F.col("class") == F.col("node"), "left").select(*lists.columns, F.coalesce("component", "class").alias("component"))
+        ends = labelled.groupBy("value").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+        return materialize(labelled.join(ends.where("low <> high").select("value"), "value"), "near_duplicates", "apart")
+
+    left = apart(long)
+    if left.limit(1).count():
+        lists = materialize(_rarest(full_sets(left.select("class")), whole), "near_duplicates", "lists")
+        links = materialize(links.unionByName(linked(with_head(headed(lists)))), "near_duplicates", "links")
+        found = components(links)
+        left = apart(lists)
+        # Where a value is the first that two sets share, they have no more in common than what follows it.
+        most = F.least("x.rest", "y.rest")
+        possible = most * 100 >= (F.col("x.held") + F.col("y.held") - most) * percent
+        pair = (F.col("x.value") == F.col("y.value")) & (F.col("x.class") < F.col("y.class")) & (F.col("x.component") != F.col("y.component"))
+        rest = left.alias("x").join(left.alias("y"), pair & possible).select(F.col("x.class").alias("a"), F.col("y.class").alias("b"))
+        found = components(links.unionByName(linked(rest)))
 
     grouped = rows.drop("sketch").join(found, F.col("class") == F.col("node"), "left").select("row", "n_shingles", F.coalesce("component", "class").alias("group"))
     grouped = materialize(grouped, "near_duplicates", "grouped")
