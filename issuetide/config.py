@@ -33,7 +33,3 @@ INDEXED_VIEWS: tuple[str, ...] = ("all", "open", "by_item")
 # Rows per ordering bucket used by the bucketed row numbering (see
 # operators.ordering).  Each window partition holds at most this many rows.
 ORDER_BUCKET_WIDTH = 1 << 20
-
-# Upper bound on rows of a configuration table pulled to the Spark driver
-# (field mappings, parameter lists).  Larger tables are rejected.
-MAX_CONFIG_ROWS = 10_000

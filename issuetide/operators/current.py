@@ -73,7 +73,7 @@ def current_with_fields(issues: DataFrame) -> DataFrame:
 def lookup_keys(current: DataFrame, keys_df: DataFrame) -> DataFrame:
     """Current rows whose key equals a requested key exactly; misses give no row."""
     wanted = keys_df.select(F.col("key")).distinct()
-    return current.join(F.broadcast(wanted), "key", "left_semi")
+    return current.join(wanted, "key", "left_semi")
 
 
 def batch_versions(issues: DataFrame) -> DataFrame:

@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StructType
 
-from ..config import MAX_CONFIG_ROWS
 from ..functions.paths import get_path, path_type
 from ..functions.transforms import TransformRegistry, apply_when_truthy, as_text
 
@@ -43,15 +42,13 @@ def column_name(title: str) -> str:
     return title.replace(" ", "_")
 
 
-def field_specs(field_map: DataFrame, limit: int = MAX_CONFIG_ROWS) -> list[FieldSpec]:
+def field_specs(field_map: DataFrame) -> list[FieldSpec]:
     """Read the mapping table into specs ordered by position.
 
-    The mapping is configuration, bounded by ``limit`` rows; titles must be
+    The mapping is configuration, one row per output column; titles must be
     unique ignoring case, as Spark column names are.
     """
-    rows = field_map.orderBy("position").limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"field mapping has more than {limit} rows")
+    rows = field_map.orderBy("position").collect()
     specs = [FieldSpec(r["position"], r["title"], r["field"], r["path"], r["transform"]) for r in rows]
     seen: set[str] = set()
     for s in specs:
@@ -66,20 +63,10 @@ def distinct_positions(df: DataFrame, keys: tuple[str, ...] = ("batch", "project
     """One row per delivered position.
 
     Rows delivered at one position (a page landed twice) are identical
-    copies, and so are their projections.  Copies are rare, so instead of
-    shuffling every wide row (descriptions, comment lists) to group it, the
-    positions seen more than once are found with an aggregate over the three
-    key columns only; rows at other positions pass through without a shuffle
-    and only the repeated ones go through ``distinct``.  The repeated-position
-    table is joined by key: Spark broadcasts it when small and shuffles it
-    otherwise.
+    copies, and so are their projections, so any one of them will do.  Callers
+    project first: only the columns they use are read and shuffled, once.
     """
-    repeated = (
-        df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_copies")).where(F.col("_copies") > 1).select(*keys)
-    )
-    once = df.join(repeated, list(keys), "left_anti").select(*df.columns)
-    again = df.join(repeated, list(keys), "left_semi").select(*df.columns).distinct()
-    return once.unionByName(again)
+    return df.dropDuplicates(list(keys))
 
 
 def flat_columns(

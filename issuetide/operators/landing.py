@@ -28,7 +28,7 @@ def key_matches_project(key: Column, project: Column) -> Column:
     """The key is the project code, ``-``, then one or more ASCII digits."""
     prefix = F.concat(project, F.lit("-"))
     digits = key.substr(F.length(project) + F.lit(2), F.length(key))
-    return F.coalesce(key.startswith(prefix) & digits.rlike("^[0-9]+$"), F.lit(False))
+    return F.coalesce(key.startswith(prefix) & digits.rlike(r"\A[0-9]+\z"), F.lit(False))
 
 
 def check_positions(issues: DataFrame, projects: DataFrame) -> DataFrame:
@@ -125,7 +125,7 @@ def merge_current(stored: DataFrame | None, incoming: DataFrame) -> DataFrame:
 
 
 CURRENT_SCHEMA = "key string, project string, batch bigint, seq bigint, updated_at timestamp"
-APPLIED_SCHEMA = "step bigint, batch bigint, snapshot string"
+APPLIED_SCHEMA = "step bigint, batch bigint, snapshot string, delivered bigint"
 
 
 def upsert_batches(spark: SparkSession, issues: DataFrame, table_dir: str) -> DataFrame:
@@ -133,26 +133,26 @@ def upsert_batches(spark: SparkSession, issues: DataFrame, table_dir: str) -> Da
 
     The table is a sequence of snapshots; ``<table_dir>/applied`` records which
     snapshot holds the state after each batch.  A batch already recorded is
-    skipped, so a stopped job resumes at the first unapplied batch and
-    applying a batch twice changes nothing.  Returns the final table.
+    skipped unless more of its rows have arrived since, so a stopped job
+    resumes at the first unapplied batch and late pages are merged too;
+    merging a row again changes nothing.  Returns the final table.
     """
     applied_path = f"{table_dir}/applied"
     log = read_if_exists(spark, applied_path, _schema(spark, APPLIED_SCHEMA))
     entries = sorted((r["step"], r["batch"], r["snapshot"]) for r in log.collect()) if log is not None else []
-    done = {b for _, b, _ in entries}
+    done = {r["batch"]: r["delivered"] for r in sorted(log.collect())} if log is not None else {}
     step, snapshot = (entries[-1][0], entries[-1][2]) if entries else (0, None)
-    batches = [r["batch"] for r in issues.select("batch").distinct().orderBy("batch").collect()]
-    for b in batches:
-        if b in done:
+    batches = issues.groupBy("batch").agg(F.count("*").alias("delivered")).orderBy("batch").collect()
+    for b, delivered in batches:
+        if done.get(b) == delivered:
             continue
         stored = spark.read.schema(_schema(spark, CURRENT_SCHEMA)).parquet(snapshot) if snapshot else None
         merged = merge_current(stored, current_issues(issues.where(F.col("batch") == F.lit(b))))
         target = f"{table_dir}/snapshots/{b}-{uuid.uuid4().hex}"
         merged.repartition("key").sortWithinPartitions("key").write.parquet(target)
         step += 1
-        spark.createDataFrame([(step, b, target)], APPLIED_SCHEMA).write.mode("append").parquet(applied_path)
+        spark.createDataFrame([(step, b, target, delivered)], APPLIED_SCHEMA).write.mode("append").parquet(applied_path)
         snapshot = target
-        done.add(b)
     if snapshot is None:
         return spark.createDataFrame([], CURRENT_SCHEMA)
     return spark.read.schema(_schema(spark, CURRENT_SCHEMA)).parquet(snapshot)

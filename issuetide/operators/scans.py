@@ -179,12 +179,8 @@ def deleted_issues(issues: DataFrame, page_log: DataFrame) -> DataFrame:
     """Keys an earlier complete scan of a project returned but its latest complete scan did not."""
     done = complete_scans(page_log)
     latest = done.groupBy("project").agg(F.max("batch").alias("latest_batch"))
-    keys = issues.select("batch", "project", "key").join(done, SCAN_KEYS, "left_semi").distinct()
-    tagged = keys.join(latest, "project")
-    in_latest = tagged.where(F.col("batch") == F.col("latest_batch")).select("project", "key")
-    earlier = tagged.where(F.col("batch") < F.col("latest_batch"))
-    return (
-        earlier.join(in_latest, ["project", "key"], "left_anti")
-        .groupBy("project", "key")
-        .agg(F.max("batch").alias("last_seen_batch"), F.first("latest_batch").alias("latest_batch"))
+    seen = issues.select("batch", "project", "key").join(done, SCAN_KEYS, "left_semi")
+    last = seen.groupBy("project", "key").agg(F.max("batch").alias("last_seen_batch"))
+    return last.join(latest, "project").where("last_seen_batch < latest_batch").select(
+        "project", "key", "last_seen_batch", "latest_batch"
     )

@@ -12,7 +12,6 @@ import warnings
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..config import MAX_CONFIG_ROWS
 
 
 def filter_project(rows: DataFrame, project: str) -> DataFrame:
@@ -70,14 +69,14 @@ def open_rows(rows: DataFrame, open_statuses: DataFrame, status: str = "Status")
 def attach_project(rows: DataFrame, projects: DataFrame, warn: bool = True) -> DataFrame:
     """Keep rows of catalog projects and add ``project_name``.
 
-    With ``warn`` the codes that were dropped are reported (a small distinct
-    list computed by Spark, at most a bounded number of codes shown).
+    With ``warn`` all codes that were dropped are reported; Spark computes the
+    distinct list, one short text per project.
     """
     if warn:
         dropped = (
             rows.select("project").distinct().join(projects.select("project"), "project", "left_anti")
         )
-        codes = [r["project"] for r in dropped.orderBy("project").limit(MAX_CONFIG_ROWS).collect()]
+        codes = [r["project"] for r in dropped.orderBy("project").collect()]
         if codes:
             warnings.warn(f"rows of projects not in the catalog were dropped: {codes}", stacklevel=2)
     return rows.join(projects.select("project", "project_name"), "project", "inner")

@@ -248,7 +248,7 @@ def stale_open(
     """
     run = F.lit(run_time_utc).cast("timestamp")
     cutoff = run - F.make_interval(days=F.lit(days))
-    idle = F.floor((F.unix_seconds(run) - F.unix_seconds(F.col("updated_at"))) / F.lit(86400))
+    idle = F.floor((F.unix_micros(run) - F.unix_micros(F.col("updated_at"))) / F.lit(86_400_000_000))
     return flagged_current.where(
         F.col("is_open") & F.col("updated_at").isNotNull() & (F.col("updated_at") < cutoff)
     ).select("key", "project", "Status", "updated_at", idle.cast("long").alias("days_idle"))

@@ -79,10 +79,10 @@ def _utc_iso(run_time: _dt.datetime) -> str:
 # --------------------------------------------------------------- scans
 
 
-def land_issues(spark: SparkSession, base: str) -> DataFrame:
+def land_issues(spark: SparkSession, base: str, run_dir: str | None = None) -> DataFrame:
     """Validate every delivered position; land valid rows by project, quarantine the rest."""
     t = _tables(spark, base)
-    run = new_run_dir(spark, "land_issues")
+    run = run_dir or new_run_dir(spark, "land_issues")
     L.land_positions(L.check_positions(t.issues, t.projects), f"{run}/landed", f"{run}/quarantine")
     return L.read_landing(spark, f"{run}/landed", f"{run}/quarantine")
 
@@ -155,10 +155,10 @@ def current_issues(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.schema(L.CURRENT_SCHEMA).parquet(path)
 
 
-def upsert_issue_batch(spark: SparkSession, base: str) -> DataFrame:
+def upsert_issue_batch(spark: SparkSession, base: str, run_dir: str | None = None) -> DataFrame:
     """Apply fetch runs one at a time as upserts into a stored current-issue table."""
     t = _tables(spark, base)
-    return L.upsert_batches(spark, t.issues, new_run_dir(spark, "upsert_issue_batch"))
+    return L.upsert_batches(spark, t.issues, run_dir or new_run_dir(spark, "upsert_issue_batch"))
 
 
 def lookup_issues(
@@ -664,27 +664,27 @@ def approx_top_components(spark: SparkSession, base: str, k: int = 10) -> DataFr
 # --------------------------------------------------------------- streaming
 
 
-def stream_land_issues(spark: SparkSession, base: str) -> DataFrame:
+def stream_land_issues(spark: SparkSession, base: str, run_dir: str | None = None) -> DataFrame:
     """Land issue files as they arrive in ``base``; a restart resumes from the checkpoint."""
     t = _tables(spark, base)
-    run = new_run_dir(spark, "stream_land_issues")
+    run = run_dir or new_run_dir(spark, "stream_land_issues")
     src = ST.file_stream(spark, base, ST.ISSUE_STREAM_SCHEMA, ST.ISSUE_FILES)
     ST.run(ST.land_stream(src, t.projects, f"{run}/landed", f"{run}/quarantine", f"{run}/_checkpoint"))
     return L.read_landing(spark, f"{run}/landed", f"{run}/quarantine")
 
 
-def stream_current_issues(spark: SparkSession, base: str) -> DataFrame:
+def stream_current_issues(spark: SparkSession, base: str, run_dir: str | None = None) -> DataFrame:
     """Keep the current-issue table from the issue stream; older versions never win."""
-    run = new_run_dir(spark, "stream_current_issues")
+    run = run_dir or new_run_dir(spark, "stream_current_issues")
     keyed = ST.current_stream(ST.file_stream(spark, base, ST.ISSUE_STREAM_SCHEMA, ST.ISSUE_FILES))
     ST.run(ST.change_log_stream(keyed, f"{run}/current", f"{run}/_checkpoint"))
     return ST.read_change_log(spark, f"{run}/current", keyed.schema, ["key"])
 
 
-def stream_open_priority_counts(spark: SparkSession, base: str) -> DataFrame:
+def stream_open_priority_counts(spark: SparkSession, base: str, run_dir: str | None = None) -> DataFrame:
     """Open counts per catalog project and fixed priority from the issue stream."""
     t = _tables(spark, base)
-    run = new_run_dir(spark, "stream_open_priority_counts")
+    run = run_dir or new_run_dir(spark, "stream_open_priority_counts")
     src = ST.file_stream(spark, base, ST.ISSUE_STREAM_SCHEMA, ST.ISSUE_FILES)
     keyed = ST.current_stream(
         src, {"Status": F.col("fields.status.name"), "Priority": F.col("fields.priority.name")}
@@ -694,9 +694,9 @@ def stream_open_priority_counts(spark: SparkSession, base: str) -> DataFrame:
     return SUM.priority_counts(SEL.open_rows(winners, t.open_statuses), t.projects)
 
 
-def stream_page_monitor(spark: SparkSession, base: str) -> DataFrame:
+def stream_page_monitor(spark: SparkSession, base: str, run_dir: str | None = None) -> DataFrame:
     """Offsets whose requests failed and that no successful request has fetched yet."""
-    run = new_run_dir(spark, "stream_page_monitor")
+    run = run_dir or new_run_dir(spark, "stream_page_monitor")
     keyed = ST.page_failures_stream(ST.file_stream(spark, base, ST.PAGE_LOG_STREAM_SCHEMA, ST.PAGE_LOG_FILES))
     ST.run(ST.change_log_stream(keyed, f"{run}/offsets", f"{run}/_checkpoint"))
     state = ST.read_change_log(spark, f"{run}/offsets", keyed.schema, ["batch", "project", "start_at"])
@@ -705,9 +705,9 @@ def stream_page_monitor(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-def stream_comment_refresh(spark: SparkSession, base: str) -> DataFrame:
+def stream_comment_refresh(spark: SparkSession, base: str, run_dir: str | None = None) -> DataFrame:
     """The latest fetched comment list of every key, from the stream of comment fetches."""
-    run = new_run_dir(spark, "stream_comment_refresh")
+    run = run_dir or new_run_dir(spark, "stream_comment_refresh")
     keyed = ST.comment_fetch_stream(ST.file_stream(spark, base, ST.COMMENT_STREAM_SCHEMA, ST.COMMENT_FILES))
     ST.run(ST.change_log_stream(keyed, f"{run}/latest", f"{run}/_checkpoint"))
     return ST.read_change_log(spark, f"{run}/latest", keyed.schema, ["key"])

@@ -30,6 +30,7 @@ from __future__ import annotations
 import importlib
 import json
 import os
+import warnings
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -116,6 +117,7 @@ class IssueSearchReader(DataSourceReader):
         pages: list[tuple[str, int, int]] = []
         for project in wanted:
             if project not in visible:
+                warnings.warn(f"project {project!r} is not visible to the search client", stacklevel=2)
                 continue
             first, total = client.search(project, self.start_at, self.page_size, self.fields)
             # A first page shorter than asked while more issues follow is the
@@ -138,15 +140,21 @@ class IssueSearchReader(DataSourceReader):
             return
         bag = self.schema["fields"].dataType
         for project, start, size in partition.pages:
-            issues, _total = client.search(project, start, size, self.fields)
-            for i, issue in enumerate(issues):
-                yield (
-                    issue.get("key"),
-                    project,
-                    self.batch,
-                    start + i,
-                    _to_row(issue.get("fields"), bag),
-                )
+            end = start + size
+            while start < end:
+                issues, total = client.search(project, start, end - start, self.fields)
+                for i, issue in enumerate(issues):
+                    yield (
+                        issue.get("key"),
+                        project,
+                        self.batch,
+                        start + i,
+                        _to_row(issue.get("fields"), bag),
+                    )
+                # A page shorter than asked while more issues follow: ask for the rest.
+                start += len(issues)
+                if not issues or start >= total:
+                    break
 
 
 class IssueSearchDataSource(DataSource):

@@ -34,6 +34,12 @@ def spark():
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        # Spark keeps the plans and stages of past queries on the heap, also
+        # without its web page: by default those of a thousand queries.
+        .config("spark.sql.ui.retainedExecutions", "5")
+        .config("spark.ui.retainedJobs", "20")
+        .config("spark.ui.retainedStages", "20")
+        .config("spark.ui.retainedTasks", "500")
         .config("spark.sql.adaptive.enabled", "true")
     )
     session = builder.getOrCreate()

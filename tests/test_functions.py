@@ -74,7 +74,7 @@ def test_latest_comment_uses_last_stored(spark):
 
 def test_sprint_name_cases(spark):
     rows = [
-        (["S@1[id=4,name=K008 - Sprint 1,sequence=4]"],),
+        (["S@1[id=4,name=Harbour - Week 1,sequence=4]"],),
         (["S@1[id=4,name=Alpha, Beta,sequence=4]"],),
         (["S@1[id=4,name=Last]"],),
         (["S@1[id=4,name=[UI] Two,sequence=4]"],),
@@ -87,7 +87,7 @@ def test_sprint_name_cases(spark):
     df = spark.createDataFrame(rows, "c array<string>")
     dtype = df.schema["c"].dataType
     got = [r[0] for r in df.select(T.apply_when_truthy(F.col("c"), dtype, T.sprint_name)).collect()]
-    assert got == ["K008 - Sprint 1", "Alpha", "Last", "[UI] Two", None, "First", "", None, None]
+    assert got == ["Harbour - Week 1", "Alpha", "Last", "[UI] Two", None, "First", "", None, None]
 
 
 def test_get_path_default_only_for_missing_parent(spark):

@@ -29,6 +29,7 @@ def test_reasons_in_order(spark):
         ("ZZ-3", "ZZ", 1, 3, {"created": "2018"}),
         ("AB-x", "AB", 1, 4, {"created": "2018"}),
         ("AB-5", "AB", 1, 5, {"created": ""}),
+        ("AB-1\n", "AB", 1, 7, {"created": "2018"}),  # a final line break is not a digit
         ("AB-٣", "AB", 1, 6, {"created": "2018"}),  # non-ASCII digit is not a key digit
     ]
     df = spark.createDataFrame(
@@ -36,4 +37,15 @@ def test_reasons_in_order(spark):
         "key string, project string, batch bigint, seq bigint, fetched_at timestamp, fields struct<created:string>",
     )
     got = {r["seq"]: r["reason"] for r in L.check_positions(df, projects).collect()}
-    assert got == {1: None, 2: "no fields", 3: "unknown project", 4: "bad key", 5: "no created", 6: "bad key"}
+    assert got == {1: None, 2: "no fields", 3: "unknown project", 4: "bad key", 5: "no created", 6: "bad key", 7: "bad key"}
+
+
+def test_late_rows_of_an_applied_run_are_merged(spark, scratch):
+    """Made-up issues of one fetch run that arrive in two halves."""
+    schema = "key string, project string, batch bigint, seq bigint, fetched_at timestamp, fields struct<updated:string>"
+    first = spark.createDataFrame([("AB-1", "AB", 1, 0, None, ("2018-01-01T00:00:00.000+0000",))], schema)
+    late = spark.createDataFrame([("AB-2", "AB", 1, 1, None, ("2018-01-01T00:00:00.000+0000",))], schema)
+    assert [r["key"] for r in L.upsert_batches(spark, first, scratch).collect()] == ["AB-1"]
+    both = first.unionByName(late)
+    assert sorted(r["key"] for r in L.upsert_batches(spark, both, scratch).collect()) == ["AB-1", "AB-2"]
+    assert sorted(r["key"] for r in L.upsert_batches(spark, both, scratch).collect()) == ["AB-1", "AB-2"]

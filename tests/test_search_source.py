@@ -59,3 +59,18 @@ def test_projects_entity(spark, scratch):
     export(scratch, {"A": 1, "B": 2})
     df = read(spark, scratch, entity="projects")
     assert sorted(map(tuple, df.collect())) == [("A", "Project A"), ("B", "Project B")]
+
+
+class ShortPages(search.ExportFolderClient):
+    """A made-up server whose later pages hold fewer issues than asked for."""
+
+    def search(self, project, start_at, max_results, fields=None):
+        return super().search(project, start_at, max_results if start_at == 0 else min(max_results, 3), fields)
+
+
+def test_short_later_pages_lose_nothing(scratch):
+    export(scratch, {"A": 40})
+    options = {"client": f"{__name__}:ShortPages", "client_options": json.dumps({"folder": scratch}), "projects": "A", "page_size": "10"}
+    reader = search.IssueSearchDataSource(options).reader(search.issue_schema(None))
+    got = [row[3] for part in reader.partitions() for row in reader.read(part)]
+    assert sorted(got) == list(range(40))

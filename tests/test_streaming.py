@@ -80,3 +80,17 @@ def test_pruned_issue_reader(spark, data_root):
     df = read_issues(spark, f"{data_root}/sf0.001", ["status", "priority"])
     assert df.schema["fields"].dataType.fieldNames() == ["status", "priority"]
     assert df.count() == read_table(spark, f"{data_root}/sf0.001", "issues").count()
+
+
+def test_stream_reads_tables_that_are_folders_and_continues(spark, data_root, scratch):
+    from issuetide.plans import jobs
+
+    base = f"{data_root}/sf0.001"
+    for name in ("issues", "projects"):
+        read_table(spark, base, name).repartition(3).write.parquet(f"{scratch}/in/{name}.parquet")
+    want = sorted(map(tuple, jobs.current_issues(spark, base).collect()), key=repr)
+    for _ in range(2):
+        got = jobs.stream_current_issues(spark, f"{scratch}/in", run_dir=f"{scratch}/run")
+        assert sorted(map(tuple, got.select("key", "project", "batch", "seq", "updated_at").collect()), key=repr) == want
+    landed = [jobs.land_issues(spark, base, run_dir=f"{scratch}/landing").count() for _ in range(2)]
+    assert landed[0] == landed[1]
