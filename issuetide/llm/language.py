@@ -13,7 +13,8 @@ Four kinds are combined by Bayes' rule:
 
 All priors are grouped sums over all pages, less the page's own part.  A page
 without text, declaration or host is judged by what it has, at last by the
-mix of all pages.  Null columns count as empty.
+mix of all pages.  Null columns count as empty.  Without a text of a known
+language to learn from, all results are null.
 """
 
 from __future__ import annotations
@@ -82,6 +83,9 @@ def _shares(values: list[Column]) -> list[Column]:
 
 def page_languages(pages: DataFrame, languages: list[str], table: np.ndarray, url: str = "url", html: str = "html", ident: str = "page_id") -> DataFrame:
     """Each page's id, ``lang``, ``confidence``, ``declared`` and ``text_lang`` (from its words alone)."""
+    if not languages:
+        unknown = F.lit(None).cast("string")
+        return pages.select(ident, unknown.alias("lang"), F.lit(None).cast("double").alias("confidence"), unknown.alias("declared"), unknown.alias("text_lang"))
     address = F.lower(F.coalesce(F.col(url).cast("string"), F.lit("")))
     markup = F.coalesce(F.col(html).cast("string"), F.lit(""))
     host = F.regexp_extract(address, r"://(?:[^/?#]*@)?([^/?#:]*)", 1)

@@ -35,10 +35,10 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from issuetide.llm.rows import ROW_KEY, row_key
+from issuetide.llm.rows import ROW_KEY
 from issuetide.session import materialize
 
 PIECE = 8 << 20  # bytes of one text whose windows are hashed at a time
@@ -185,6 +185,11 @@ def _each_window(frames: Iterator[pd.DataFrame], min_bytes: int) -> Iterator[pd.
         yield pd.DataFrame(rows, columns=["window", "id", "text_hash", "start"])
 
 
+def _key_id(docs: DataFrame, ident: str) -> Column:
+    # Equal texts have equal spans, so a null id may share a key with id 0.
+    return F.coalesce(F.col(ident), F.lit(0).cast(docs.schema[ident].dataType))
+
+
 def repeated_spans(
     docs: DataFrame,
     text: str = "text",
@@ -199,7 +204,7 @@ def repeated_spans(
     """
     id_type = docs.schema[ident].dataType.simpleString()
     raw = docs.select(
-        F.col(ident).alias("id"), F.xxhash64(F.col(text)).alias("text_hash"), F.col(text).cast("string").cast("binary").alias("raw")
+        _key_id(docs, ident).alias("id"), F.xxhash64(F.col(text)).alias("text_hash"), F.col(text).cast("string").cast("binary").alias("raw")
     )
     where = f"id {id_type}, text_hash bigint"
     segments = materialize(
@@ -277,8 +282,10 @@ def remove_repeats(docs: DataFrame, text: str = "text", ident: str = "doc_id", m
     """
     spans = repeated_spans(docs, text, ident, min_bytes, **options)
     raw = F.coalesce(F.col(text).cast("string").cast("binary"), F.lit(b""))
-    keyed = docs.select(row_key(text, ident), raw.alias("kept_bytes"))
+    key = F.struct(_key_id(docs, ident).alias("id"), F.xxhash64(F.col(text)).alias("text"))
+    keyed = docs.select(F.col(ident).cast("string").alias("id"), key.alias(ROW_KEY), raw.alias("kept_bytes"))
     joined = keyed.join(spans, keyed[ROW_KEY] == spans[ROW_KEY], "left").select(
-        keyed[f"{ROW_KEY}.id"].alias(ident), F.length("kept_bytes").cast("long").alias("n_bytes"), "kept_bytes", F.col("spans").alias("removed_spans")
+        "id", F.length("kept_bytes").cast("long").alias("n_bytes"), "kept_bytes", F.col("spans").alias("removed_spans")
     )
-    return joined.mapInPandas(_without, joined.schema)
+    found = joined.mapInPandas(_without, joined.schema)
+    return found.withColumn("id", F.col("id").cast(docs.schema[ident].dataType)).withColumnRenamed("id", ident)

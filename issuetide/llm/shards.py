@@ -24,9 +24,9 @@ MOST_BYTES = 64 << 20
 BROADCAST_ROWS = 1 << 16  # directory rows sent to every task at most: about 4 MB
 
 
-def _prefix(bits: Column | int) -> Column:
+def _prefix(bits: Column | int, name: str = "hash") -> Column:
     """The first ``bits`` bits of the row's hash, as text of 0 and 1."""
-    return F.substring(F.lpad(F.bin("hash"), 64, "0"), F.lit(1), F.lit(bits) if isinstance(bits, int) else bits)
+    return F.substring(F.lpad(F.bin(name), 64, "0"), F.lit(1), F.lit(bits) if isinstance(bits, int) else bits)
 
 
 def shard_directory(sizes: DataFrame, most_bytes: int) -> list[tuple[int, DataFrame]]:
@@ -67,14 +67,14 @@ def shard_documents(docs: DataFrame, most_bytes: int = MOST_BYTES, text: str = "
     key = F.xxhash64(F.col(ident), F.col(text))
     sizes = materialize(docs.select(key.alias("hash"), F.coalesce(F.octet_length(F.col(text)), F.lit(0)).cast("long").alias("bytes")), "shards", "sizes")
     columns = docs.columns
-    out, shards = docs.withColumn("hash", key), []
+    out, shards = docs.withColumn("_hash", key), []
     for depth, directory in shard_directory(sizes, most_bytes):
-        cell, shard = f"cell_{depth}", f"shard_{depth}"
-        part = F.when(F.col("parts") > 1, F.concat(F.lit("-"), F.floor(F.rand(depth) * F.col("parts")).cast("string"))).otherwise("")
-        table = directory.select(F.col("cell").alias(cell), F.concat(F.lit("s"), "shard").alias(shard), "parts")
+        cell, shard = f"_cell_{depth}", f"_shard_{depth}"
+        part = F.when(F.col("_parts") > 1, F.concat(F.lit("-"), F.floor(F.rand(depth) * F.col("_parts")).cast("string"))).otherwise("")
+        table = directory.select(F.col("cell").alias(cell), F.concat(F.lit("s"), "shard").alias(shard), F.col("parts").alias("_parts"))
         if table.count() <= BROADCAST_ROWS:
             table = F.broadcast(table)
-        out = out.join(table, _prefix(depth) == F.col(cell), "left").withColumn(shard, F.concat(shard, part)).drop(cell, "parts")
+        out = out.join(table, _prefix(depth, "_hash") == F.col(cell), "left").withColumn(shard, F.concat(shard, part)).drop(cell, "_parts")
         shards.append(F.col(shard))
     return out.select(*columns, F.coalesce(*shards).alias("shard"))
 

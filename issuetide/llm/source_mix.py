@@ -51,9 +51,9 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], share: float, mos
     return sources.select("source", "source_size", F.least(F.col("weight") * level, limit).cast("double").alias("target"))
 
 
-def _drawn(seed: Column | int) -> Column:
+def _drawn(seed: Column | int, draw: str = "draw") -> Column:
     """A number in [0, 1) from the row's ``draw`` hash and a seed."""
-    hashed = F.xxhash64(F.col("draw"), F.lit(seed) if isinstance(seed, int) else seed)
+    hashed = F.xxhash64(F.col(draw), F.lit(seed) if isinstance(seed, int) else seed)
     return F.shiftrightunsigned(hashed, 11) / F.lit(float(1 << 53))
 
 
@@ -80,11 +80,11 @@ def mix_sources(
         .agg(*(F.coalesce(F.sum(F.when(_drawn(i) < F.col("part"), F.col("size"))), F.lit(0)).alias(f"s{i}") for i in range(SEEDS)))
     )
     missed = F.array(*(F.struct(F.abs(F.col(f"s{i}") - F.col("part") * F.col("source_size")).alias("off"), F.lit(i).alias("seed")) for i in range(SEEDS)))
-    plan = materialize(tried.select(F.col("source").alias("_source"), "source_size", "target", "whole", "part", F.array_min(missed)["seed"].alias("seed")), "source_mix", "plan")
-    copies = F.col("whole") + (_drawn(F.col("seed")) < F.col("part")).cast("int")
+    plan = materialize(tried.select(F.col("source").alias("_source"), F.struct("source_size", "target", "whole", "part", F.array_min(missed)["seed"].alias("seed")).alias("_plan")), "source_mix", "plan")
+    copies = F.col("_plan.whole") + (_drawn(F.col("_plan.seed"), "_draw") < F.col("_plan.part")).cast("int")
     return (
-        docs.withColumns({"size": size, "draw": draw}).join(plan, F.col(source).eqNullSafe(F.col("_source")), "left")
-        .select(*docs.columns, "size", "source_size", "target", copies.cast("int").alias("copies"))
+        docs.withColumns({"size": size, "_draw": draw}).join(plan, F.col(source).eqNullSafe(F.col("_source")), "left")
+        .select(*docs.columns, "size", "_plan.source_size", "_plan.target", copies.cast("int").alias("copies"))
     )
 
 

@@ -110,10 +110,9 @@ def judge_urls(urls: DataFrame, rules: Iterable[tuple[str, str]], url: str = "ur
     urls.sparkSession.sparkContext.addFile(path)
     whole = F.coalesce(F.col(url).cast("string"), F.lit(""))
     parts = urls.select(
-        F.col(ident).alias("id"),
+        F.col(ident).cast("string").alias("id"),
         F.translate(F.regexp_extract(whole, _URL, 1), _UPPER, _LOWER).alias("host"),
         F.regexp_extract(whole, _URL, 2).alias("path"),
     )
-    kind = parts.schema["id"].dataType.simpleString()
-    judged = parts.mapInPandas(_judge(name, lengths), f"id {kind}, host string, path string, rule string, verdict string")
-    return judged.withColumnRenamed("id", ident)
+    judged = parts.mapInPandas(_judge(name, lengths), "id string, host string, path string, rule string, verdict string")
+    return judged.withColumn("id", F.col("id").cast(urls.schema[ident].dataType)).withColumnRenamed("id", ident)
