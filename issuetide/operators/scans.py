@@ -184,3 +184,47 @@ def deleted_issues(issues: DataFrame, page_log: DataFrame) -> DataFrame:
     return last.join(latest, "project").where("last_seen_batch < latest_batch").select(
         "project", "key", "last_seen_batch", "latest_batch"
     )
+
+
+def missing_pages(page_log: DataFrame) -> DataFrame:
+    """Requests that complete the stopped scans from each project's latest complete scan.
+
+    One row per page: the scan's batch and project, ``source_batch``, and the
+    request as the log records it.  Offsets that a successful request covered
+    are not asked for again, also where they follow a gap.  A project without
+    a complete scan has no source and gives no pages.
+    """
+    latest = complete_scans(page_log).groupBy("project").agg(F.max("batch").alias("source_batch"))
+    ends = scan_coverage(page_log).select("project", F.col("batch").alias("source_batch"), F.col("max_end").alias("source_end"))
+    stopped = resume_points(page_log).where(~F.col("complete")).select(*SCAN_KEYS, F.greatest("page_size", F.lit(1)).alias("page_size"))
+    stopped = stopped.join(latest.join(ends, ["project", "source_batch"]), "project")
+    covered = _successes(page_log).select(*SCAN_KEYS, "start_at", "end_at")
+    # An empty page at the source's end closes the last gap.
+    covered = covered.unionByName(stopped.select(*SCAN_KEYS, F.col("source_end").alias("start_at"), F.col("source_end").alias("end_at")))
+    before = Window.partitionBy(*SCAN_KEYS).orderBy("start_at", "end_at").rowsBetween(Window.unboundedPreceding, -1)
+    gaps = covered.select(*SCAN_KEYS, F.coalesce(F.max("end_at").over(before), F.lit(0)).alias("low"), F.col("start_at").alias("high"))
+    gaps = gaps.join(stopped, SCAN_KEYS).withColumn("high", F.least("high", "source_end")).where("low < high")
+    pages = gaps.withColumn("start_at", F.explode(F.sequence(F.col("low"), F.col("high") - 1, F.col("page_size").cast("long"))))
+    return pages.select(
+        *SCAN_KEYS,
+        "source_batch",
+        "start_at",
+        F.col("page_size").cast("int").alias("max_results"),
+        F.least(F.col("page_size"), F.col("high") - F.col("start_at")).cast("int").alias("returned"),
+        F.col("source_end").alias("total"),
+        F.current_timestamp().alias("fetched_at"),
+        F.lit(None).cast("string").alias("error"),
+    )
+
+
+def fetch_pages(pages: DataFrame, issues: DataFrame) -> DataFrame:
+    """The issue rows of ``missing_pages``, as rows of the scans that lacked them."""
+    places = pages.select(
+        F.col("batch").alias("_batch"),
+        F.col("fetched_at").alias("_fetched_at"),
+        "project",
+        F.col("source_batch").alias("batch"),
+        F.explode(F.sequence(F.col("start_at"), F.col("start_at") + F.col("returned") - 1)).alias("seq"),
+    )
+    found = issues.join(places, ["project", "batch", "seq"]).dropDuplicates(["_batch", "project", "seq"])
+    return found.withColumn("batch", F.col("_batch")).withColumn("fetched_at", F.col("_fetched_at")).select(*issues.columns)

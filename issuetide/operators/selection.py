@@ -7,13 +7,14 @@ runtime statistics say they fit, otherwise it falls back to a shuffle join.
 
 from __future__ import annotations
 
+import string
 import warnings
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-
 def filter_project(rows: DataFrame, project: str) -> DataFrame:
     """Rows of one project, by exact code (pruned at the scan when laid out by project)."""
     return rows.where(F.col("project") == F.lit(project))
@@ -92,3 +93,31 @@ def append_requested(spark, rows: DataFrame, requested: list[str]) -> DataFrame:
         [(i + 1, p) for i, p in enumerate(requested)], "request_no int, project string"
     )
     return rows.join(F.broadcast(req), "project", "inner")
+
+
+OUTER_SPACE = " \t\r\n\u00a0"
+
+
+def _loose(label: str) -> Column:
+    """A label without outer white space, ASCII letters in lower case."""
+    return F.translate(F.btrim(F.col(label), F.lit(OUTER_SPACE)), string.ascii_uppercase, string.ascii_lowercase)
+
+
+def misspelt_labels(rows: DataFrame, open_statuses: DataFrame, priorities: Sequence[str]) -> DataFrame:
+    """Status and priority values that miss a label only by case or outer white space.
+
+    Status labels are those open for the row's project, by the rule of
+    ``open_flag``.  Rows are counted first; all joins run on the counts.
+    """
+    cells = F.array(*(F.struct(F.lit(c).alias("title"), F.col(c).alias("value")) for c in ("Status", "Priority")))
+    counts = rows.select("project", F.inline(cells)).where("value is not null").groupBy("project", "title", "value").agg(F.count("*").alias("n_rows"))
+    own = open_statuses.where("project is not null").select(F.col("project").alias("own")).distinct()
+    counts = counts.join(own, F.col("project") == F.col("own"), "left")
+    # Null: the labels that hold for every project without its own.
+    counts = counts.withColumn("scope", F.when(F.col("title") == "Status", F.col("own"))).withColumn("loose", _loose("value"))
+    labels = open_statuses.select(F.lit("Status").alias("_title"), F.col("project").alias("_scope"), F.col("status").alias("label"))
+    fixed = rows.sparkSession.createDataFrame([("Priority", None, p) for p in priorities], "_title string, _scope string, label string")
+    labels = labels.unionByName(fixed).distinct().withColumn("_loose", _loose("label"))
+    same = (F.col("title") == F.col("_title")) & F.col("scope").eqNullSafe(F.col("_scope"))
+    wrong = counts.join(labels, same & (F.col("value") == F.col("label")), "left_anti")
+    return wrong.join(labels, same & (F.col("loose") == F.col("_loose"))).select("project", "title", "value", "label", "n_rows")

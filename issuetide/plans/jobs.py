@@ -10,6 +10,7 @@ arguments with the values the standard report uses.
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
 from collections.abc import Sequence
 
 from pyspark import StorageLevel
@@ -25,6 +26,7 @@ from ..operators import approx as A
 from ..operators import comments as C
 from ..operators import current as CUR
 from ..operators import extract as X
+from ..operators import history as H
 from ..operators import landing as L
 from ..operators import rules as R
 from ..operators import scans as S
@@ -32,7 +34,7 @@ from ..operators import selection as SEL
 from ..operators import suggest as SUG
 from ..operators import summary as SUM
 from ..operators.ordering import number_within, previous_in_order
-from ..session import by_project, new_run_dir
+from ..session import by_project, materialize, new_run_dir
 from ..sources.tables import IssueTables
 from ..streaming import jobs as ST
 from . import report as REP
@@ -99,6 +101,28 @@ def resume_stopped_scan(spark: SparkSession, base: str) -> DataFrame:
     return S.resume_points(_tables(spark, base).page_log)
 
 
+def finish_stopped_scans(spark: SparkSession, base: str, run_dir: str | None = None) -> DataFrame:
+    """Complete every stopped scan from its project's latest complete one; return the positions landed.
+
+    Saves the issue rows (``issues``) and then the requests (``page_log``)
+    below ``run_dir``.  Called again with that folder it goes on from there: a
+    finished scan lands nothing more, and one whose requests were not saved
+    lands the same positions again, as copies.
+    """
+    t = _tables(spark, base)
+    run = run_dir or new_run_dir(spark, "finish_stopped_scans")
+
+    def with_earlier(table: DataFrame, name: str) -> DataFrame:
+        earlier = L.read_if_exists(spark, f"{run}/{name}", table.schema)
+        return table if earlier is None else table.unionByName(earlier.select(*table.columns))
+
+    pages = materialize(S.missing_pages(with_earlier(t.page_log, "page_log")), "finish_stopped_scans", "pages")
+    landed = f"{run}/issues/pass={uuid.uuid4().hex}"
+    S.fetch_pages(pages, with_earlier(t.issues, "issues")).write.parquet(landed)
+    pages.select(*t.page_log.columns).write.mode("append").parquet(f"{run}/page_log")
+    return spark.read.schema(t.issues.schema).parquet(landed).select("batch", "project", "seq", "key")
+
+
 def check_page_log(spark: SparkSession, base: str) -> DataFrame:
     """Reconcile each scan's request log with the issue rows it landed."""
     t = _tables(spark, base)
@@ -211,6 +235,25 @@ def reopened_issues(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def issue_history(spark: SparkSession, base: str) -> DataFrame:
+    """Save every issue's history as intervals of fetch runs; the state after any run can be looked up."""
+    return materialize(H.issue_history(_tables(spark, base).issues), "issue_history")
+
+
+def open_issue_flow(spark: SparkSession, base: str) -> DataFrame:
+    """Issues opened, closed and open after each fetch run, per project (a burndown chart's rows)."""
+    t = _tables(spark, base)
+    moves = H.open_moves(t.issues, t.open_statuses, F.col("project"))
+    return H.open_levels(moves, t.issues).withColumnRenamed("group", "project")
+
+
+def assignee_load_trend(spark: SparkSession, base: str) -> DataFrame:
+    """Open issues of each assignee after each fetch run, from the first that left them one."""
+    t = _tables(spark, base)
+    moves = H.open_moves(t.issues, t.open_statuses, F.col("fields.assignee.displayName")).where("opened + closed > 0")
+    return H.open_levels(moves, t.issues).select("batch", F.col("group").alias("Assignee"), "open_count")
+
+
 def stale_open_issues(
     spark: SparkSession, base: str, run_time: _dt.datetime = DEFAULT_RUN_TIME, days: int = 90
 ) -> DataFrame:
@@ -238,7 +281,7 @@ def resolution_counts(spark: SparkSession, base: str) -> DataFrame:
 
 def inspect_fields(spark: SparkSession, base: str) -> DataFrame:
     """Every top-level field (name, null or not, JSON value) of each current issue."""
-    return X.inspect_fields(CUR.current_with_fields(_tables(spark, base).issues))
+    return X.inspect_fields(CUR.current_with_fields(_tables(spark, base).issues_as_stored))
 
 
 # --------------------------------------------------------------- comments
@@ -358,14 +401,14 @@ def apply_transforms(
     registry = T.TransformRegistry().register("trim", lambda c: F.btrim(c, F.lit(" ")))
     registry.check(set(bindings.values()))
     t = _tables(spark, base)
-    specs = X.field_specs(t.field_map)
+    specs = [s for s in X.field_specs(t.field_map) if s.column in ("Summary", "Date_Created")]
     flat = X.flatten(t.issues, specs, registry, bindings)
     return flat.select(*POSITION_OUT, "Summary", "Date_Created")
 
 
 def get_path(spark: SparkSession, base: str) -> DataFrame:
     """Dotted-path reads with a default for a missing parent and an absent field."""
-    issues = _tables(spark, base).issues
+    issues = _tables(spark, base).issues_as_stored
     schema = issues.schema
     return _positions(
         issues,
@@ -384,7 +427,7 @@ def select_headings(
 ) -> DataFrame:
     """Report columns picked by heading; unknown headings give blank columns."""
     t = _tables(spark, base)
-    specs = X.field_specs(t.field_map)
+    specs = [s for s in X.field_specs(t.field_map) if s.title in headings]
     return X.select_headings(X.flatten(t.issues, specs), list(headings), specs)
 
 
@@ -427,6 +470,13 @@ def open_issues(spark: SparkSession, base: str) -> DataFrame:
     return rows.select(*POSITION_OUT, "ID", "Status")
 
 
+def misspelt_labels(spark: SparkSession, base: str) -> DataFrame:
+    """Status and priority values that drop issues from the report by case or outer white space alone."""
+    t = _tables(spark, base)
+    _, rows = _report_rows(t, "Status", "Priority")
+    return SEL.misspelt_labels(rows, t.open_statuses, PRIORITY_LABELS)
+
+
 def append_issues(
     spark: SparkSession, base: str, requested: Sequence[str] = ("PAY", "HELP", "PAY")
 ) -> DataFrame:

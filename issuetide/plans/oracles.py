@@ -647,6 +647,88 @@ SELECT CAST((SELECT max(position) FROM idx) + row_number() OVER (ORDER BY projec
   'Open ' || project || ' Bugs by Assignee', CAST(row_count AS BIGINT)
 FROM added"""
 
+# The state of every issue after every run, found anew for each run.
+_STATES_CTE = f"""runs AS (
+  SELECT batch AS run, lag(batch) OVER (ORDER BY batch) AS before, lead(batch) OVER (ORDER BY batch) AS after
+  FROM (SELECT DISTINCT batch FROM issues)
+),
+delivered AS (
+  SELECT DISTINCT key, project, batch, seq, {_instant('fields.updated')} AS updated_at, fields.status.name AS Status,
+    fields.priority.name AS Priority, fields.assignee.displayName AS Assignee, fields.resolution.name AS Resolution
+  FROM issues WHERE fields IS NOT NULL
+),
+states AS (
+  SELECT * FROM (
+    SELECT r.*, d.*, row_number() OVER (
+      PARTITION BY r.run, d.key ORDER BY updated_at DESC NULLS LAST, batch DESC, seq, project DESC) AS rn
+    FROM runs r JOIN delivered d ON d.batch <= r.run) WHERE rn = 1
+)"""
+
+ISSUE_HISTORY_SQL = f"""WITH {_STATES_CTE},
+begun AS (
+  SELECT s.* FROM states s WHERE NOT EXISTS (
+    SELECT 1 FROM states b WHERE b.run = s.before AND b.key = s.key AND b.project = s.project
+      AND b.Status IS NOT DISTINCT FROM s.Status AND b.Priority IS NOT DISTINCT FROM s.Priority
+      AND b.Assignee IS NOT DISTINCT FROM s.Assignee AND b.Resolution IS NOT DISTINCT FROM s.Resolution)
+)
+SELECT key, run AS from_batch, lead(run) OVER (PARTITION BY key ORDER BY run) AS to_batch,
+  project, Status, Priority, Assignee, Resolution
+FROM begun"""
+
+OPEN_ISSUE_FLOW_SQL = f"""WITH {_STATES_CTE},
+opened_state AS (SELECT run, before, after, key, project FROM (SELECT s.*, {_is_open('s')} AS is_open FROM states s) WHERE is_open),
+known AS (SELECT project, min(run) AS first_run FROM states GROUP BY project),
+came AS (
+  SELECT run, project, count(*) AS n FROM opened_state a
+  WHERE NOT EXISTS (SELECT 1 FROM opened_state b WHERE b.run = a.before AND b.key = a.key AND b.project = a.project)
+  GROUP BY run, project
+),
+went AS (
+  SELECT after AS run, project, count(*) AS n FROM opened_state a
+  WHERE after IS NOT NULL
+    AND NOT EXISTS (SELECT 1 FROM opened_state b WHERE b.run = a.after AND b.key = a.key AND b.project = a.project)
+  GROUP BY after, project
+),
+held AS (SELECT run, project, count(*) AS n FROM opened_state GROUP BY run, project)
+SELECT r.run AS batch, k.project, coalesce(c.n, 0) AS opened, coalesce(w.n, 0) AS closed, coalesce(h.n, 0) AS open_count
+FROM runs r JOIN known k ON k.first_run <= r.run
+LEFT JOIN came c ON c.run = r.run AND c.project = k.project
+LEFT JOIN went w ON w.run = r.run AND w.project = k.project
+LEFT JOIN held h ON h.run = r.run AND h.project = k.project"""
+
+ASSIGNEE_LOAD_TREND_SQL = f"""WITH {_STATES_CTE},
+held AS (
+  SELECT run, Assignee, count(*) AS n FROM (SELECT s.*, {_is_open('s')} AS is_open FROM states s) WHERE is_open GROUP BY run, Assignee
+),
+known AS (SELECT Assignee, min(run) AS first_run FROM held GROUP BY Assignee)
+SELECT r.run AS batch, k.Assignee, coalesce(h.n, 0) AS open_count
+FROM runs r JOIN known k ON k.first_run <= r.run
+LEFT JOIN held h ON h.run = r.run AND h.Assignee IS NOT DISTINCT FROM k.Assignee"""
+
+MISSPELT_LABELS_SQL = f"""WITH {REPORT_ROWS_CTE}, {_DOMAIN},
+labels AS (
+  SELECT DISTINCT p.project, 'Status' AS title, o.status AS label FROM projects p JOIN open_statuses o
+    ON o.project IS NOT DISTINCT FROM (SELECT max(x.project) FROM open_statuses x WHERE x.project = p.project)
+  UNION ALL SELECT p.project, 'Priority', d.priority FROM projects p, domain d
+),
+cells AS (
+  SELECT project, 'Status' AS title, Status AS value FROM report_rows
+  UNION ALL SELECT project, 'Priority', Priority FROM report_rows
+),
+counts AS (SELECT project, title, value, count(*) AS n_rows FROM cells WHERE value IS NOT NULL GROUP BY ALL)
+SELECT c.project, c.title, c.value, l.label, c.n_rows FROM counts c JOIN labels l
+  ON l.project = c.project AND l.title = c.title
+  AND translate(trim(c.value, chr(32) || chr(9) || chr(10) || chr(13) || chr(160)), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')
+    = translate(trim(l.label, chr(32) || chr(9) || chr(10) || chr(13) || chr(160)), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')
+WHERE NOT EXISTS (SELECT 1 FROM labels e WHERE e.project = c.project AND e.title = c.title AND e.label = c.value)"""
+
+FINISH_STOPPED_SCANS_SQL = f"""WITH stopped AS (SELECT batch, project FROM ({RESUME_STOPPED_SCAN_SQL}) WHERE NOT complete),
+{COMPLETE_SCANS_CTE},
+source AS (SELECT project, max(batch) AS batch FROM complete GROUP BY project),
+held AS (SELECT DISTINCT i.project, i.seq, i.key FROM issues i JOIN source USING (project, batch))
+SELECT s.batch, s.project, h.seq, h.key FROM stopped s JOIN held h USING (project)
+WHERE NOT EXISTS (SELECT 1 FROM ok WHERE ok.batch = s.batch AND ok.project = s.project AND ok.s <= h.seq AND h.seq < ok.e)"""
+
 _QUERIES = {
     "extract_fields": EXTRACT_FIELDS_SQL,
     "scan_issues": SCAN_ISSUES_SQL,
@@ -714,6 +796,11 @@ _QUERIES = {
     "report_title": REPORT_TITLE_SQL,
     "extend_report": EXTEND_REPORT_SQL,
     "reopened_issues": REOPENED_ISSUES_SQL,
+    "issue_history": ISSUE_HISTORY_SQL,
+    "open_issue_flow": OPEN_ISSUE_FLOW_SQL,
+    "assignee_load_trend": ASSIGNEE_LOAD_TREND_SQL,
+    "misspelt_labels": MISSPELT_LABELS_SQL,
+    "finish_stopped_scans": FINISH_STOPPED_SCANS_SQL,
 }
 
 

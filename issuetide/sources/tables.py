@@ -53,6 +53,11 @@ class IssueTables:
     def issues(self) -> DataFrame:
         return self.table("issues")
 
+    @property
+    def issues_as_stored(self) -> DataFrame:
+        """Issue rows with every field that any of the files holds, declared or not."""
+        return self.spark.read.option("mergeSchema", True).parquet(table_path(self.base, "issues"))
+
     @property
     def page_log(self) -> DataFrame:
         return self.table("page_log")
