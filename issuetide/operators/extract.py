@@ -142,8 +142,8 @@ def source_field_list(field_map: DataFrame) -> DataFrame:
     )
 
 
-def select_headings(rows: DataFrame, headings: list[str], specs: list[FieldSpec]) -> DataFrame:
-    """Pick and order report columns by heading (titles match exactly).
+def heading_columns(headings: list[str], specs: list[FieldSpec]) -> list[Column]:
+    """The report columns that headings name, in their order (titles match exactly).
 
     An unknown heading gives a column of ``''`` and a warning; an empty
     heading list selects every mapped title in position order.
@@ -156,9 +156,14 @@ def select_headings(rows: DataFrame, headings: list[str], specs: list[FieldSpec]
         if h in titles:
             cols.append(F.col(titles[h]).alias(column_name(h)))
         else:
-            warnings.warn(f"heading {h!r} is not a mapped title; its column is blank", stacklevel=2)
+            warnings.warn(f"heading {h!r} is not a mapped title; its column is blank", stacklevel=3)
             cols.append(F.lit("").alias(column_name(h)))
-    return rows.select(*[F.col(k) for k in OUTPUT_KEYS], *cols)
+    return cols
+
+
+def select_headings(rows: DataFrame, headings: list[str], specs: list[FieldSpec]) -> DataFrame:
+    """Position keys and the columns of :func:`heading_columns`."""
+    return rows.select(*[F.col(k) for k in OUTPUT_KEYS], *heading_columns(headings, specs))
 
 
 def render_value(value: Column, dtype) -> Column:

@@ -20,6 +20,16 @@ def filter_project(rows: DataFrame, project: str) -> DataFrame:
     return rows.where(F.col("project") == F.lit(project))
 
 
+def listed_projects(catalog: DataFrame, wanted: Sequence[str]) -> DataFrame:
+    """Catalog rows of the projects asked for; warns of codes the catalog does not hold."""
+    found = catalog.where(F.col("project").isin(list(wanted)))
+    known = {row["project"] for row in found.select("project").distinct().collect()}
+    unknown = [code for code in wanted if code not in known]
+    if unknown:
+        warnings.warn(f"projects not in the catalog are left out: {unknown}", stacklevel=2)
+    return found
+
+
 def filter_status(rows: DataFrame, statuses: list[str], column: str = "Status") -> DataFrame:
     """Rows whose status equals a listed value exactly; null never matches."""
     return rows.where(F.col(column).isin(list(statuses)))

@@ -13,7 +13,6 @@ import datetime as _dt
 import uuid
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
@@ -635,34 +634,70 @@ def _report_views(t: IssueTables, run_time: _dt.datetime) -> DataFrame:
 
 
 def _save_report(
-    spark: SparkSession, base: str, job: str, run_time: _dt.datetime, text: bool = True
+    spark: SparkSession,
+    base: str,
+    job: str,
+    run_time: _dt.datetime,
+    text: bool = True,
+    projects: Sequence[str] | None = None,
+    headings: Sequence[str] = (),
 ) -> tuple[str, DataFrame]:
     t = _tables(spark, base)
-    specs, flagged = _flagged(t)
-    # The flat rows feed four views and the index: keep them (memory, then
-    # local disk) instead of recomputing the scan for each.  A lost executor
-    # only recomputes its partitions from the plan.
-    flagged = flagged.persist(StorageLevel.MEMORY_AND_DISK)
-    numbered = REP.numbered_rows(flagged, t.projects).persist(StorageLevel.MEMORY_AND_DISK)
-    numbered.count()  # fill the cache once before the views are written side by side
-    report = REP.bug_report(flagged, t.projects, specs, run_time, numbered=numbered)
+    specs = X.field_specs(t.field_map)
+    cells = X.heading_columns(list(headings), specs)
+    used = [s for s in specs if not headings or s.title in headings or s.column in REP.VIEW_COLUMNS]
+    issues, catalog = t.issues, t.projects
+    if projects is not None:
+        issues = issues.where(F.col("project").isin(list(projects)))
+        catalog = SEL.listed_projects(catalog, projects)
+    # The flat rows feed the numbering, four views and the index: they are
+    # saved in the shared folder instead of being built again for each.
+    flagged = materialize(REP.flagged_report_rows(issues, t.page_log, catalog, t.open_statuses, used), job, "rows")
+    numbered = materialize(REP.numbered_rows(flagged, catalog), job, "numbered")
+    report = REP.bug_report(flagged, catalog, used, run_time, numbered=numbered).select(*REP.REPORT_KEYS, *cells)
     folder = REP.report_folder(new_run_dir(spark, job), run_time)
     REP.save_views(report, folder, text=text)
-    index = REP.report_index(SUM.view_counts(flagged, t.projects))
+    index = REP.report_index(SUM.view_counts(flagged, catalog), projects)
     REP.write_index(spark, index, folder, 1)
-    numbered.unpersist()
-    flagged.unpersist()
     return folder, REP.read_views(spark, folder, report.schema)
 
 
-def bug_report(spark: SparkSession, base: str, run_time: _dt.datetime = DEFAULT_RUN_TIME) -> DataFrame:
-    """All, open, by-item and priority views of every catalog project, saved with an index."""
-    return _save_report(spark, base, "bug_report", run_time, text=False)[1]
+def bug_report(
+    spark: SparkSession,
+    base: str,
+    run_time: _dt.datetime = DEFAULT_RUN_TIME,
+    projects: Sequence[str] | None = None,
+    headings: Sequence[str] = (),
+) -> DataFrame:
+    """All, open, by-item and priority views, saved with an index.
+
+    ``projects`` and ``headings`` choose projects and columns and their order;
+    by default the report has every catalog project and every mapped title.
+    """
+    return _save_report(spark, base, "bug_report", run_time, False, projects, headings)[1]
+
 
+def chosen_report(
+    spark: SparkSession,
+    base: str,
+    projects: Sequence[str] = ("HELP", "CORE", "NOPE", "SPARE"),
+    headings: Sequence[str] = ("ID", "Priority", "Owner", "Status"),
+    run_time: _dt.datetime = DEFAULT_RUN_TIME,
+) -> DataFrame:
+    """The bug report of listed projects and columns, with each project's place in the list."""
+    report = _save_report(spark, base, "chosen_report", run_time, False, projects, headings)[1]
+    return report.select(REP.place_in(projects).alias("request_no"), "*")
 
-def write_report(spark: SparkSession, base: str, run_time: _dt.datetime = DEFAULT_RUN_TIME) -> DataFrame:
+
+def write_report(
+    spark: SparkSession,
+    base: str,
+    run_time: _dt.datetime = DEFAULT_RUN_TIME,
+    projects: Sequence[str] | None = None,
+    headings: Sequence[str] = (),
+) -> DataFrame:
     """Save the report views (Parquet and a CSV copy) and return the Parquet copy read back."""
-    return _save_report(spark, base, "write_report", run_time)[1]
+    return _save_report(spark, base, "write_report", run_time, True, projects, headings)[1]
 
 
 def extend_report(spark: SparkSession, base: str, run_time: _dt.datetime = DEFAULT_RUN_TIME) -> DataFrame:

@@ -623,6 +623,10 @@ UNION ALL SELECT project, view, section, CAST(row_number AS BIGINT), title, issu
 
 WRITE_REPORT_SQL = BUG_REPORT_SQL
 
+CHOSEN_REPORT_SQL = f"""SELECT CAST(list_position(['HELP', 'CORE', 'NOPE', 'SPARE'], project) AS INTEGER) AS request_no,
+  project, view, section, row_number, title, issue_count, ID, Priority, '' AS Owner, Status
+FROM ({BUG_REPORT_SQL}) WHERE project IN ('HELP', 'CORE', 'NOPE', 'SPARE')"""
+
 _INDEX_BODY = REPORT_INDEX_SQL.split(f"WITH {OPEN_ROWS_CTE},", 1)[1]
 
 REPORT_TITLE_SQL = f"""WITH {OPEN_ROWS_CTE},
@@ -792,6 +796,7 @@ _QUERIES = {
     "stream_comment_refresh": STREAM_COMMENT_REFRESH_SQL,
     "export_comments": EXPORT_COMMENTS_SQL,
     "bug_report": BUG_REPORT_SQL,
+    "chosen_report": CHOSEN_REPORT_SQL,
     "write_report": WRITE_REPORT_SQL,
     "report_title": REPORT_TITLE_SQL,
     "extend_report": EXTEND_REPORT_SQL,

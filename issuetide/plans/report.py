@@ -36,6 +36,8 @@ from ..operators.selection import open_flag
 from ..operators.summary import component_counts, priority_counts, view_counts
 
 REPORT_VIEWS = ("all", "open", "by_item", "priority")
+REPORT_KEYS = ("project", "view", "section", "row_number", "title", "issue_count")
+VIEW_COLUMNS = ("Status", "Components", "Priority")  # what the views are made from
 INDEX_DDL = "position int, project string, view string, label string, row_count bigint, path string"
 
 
@@ -67,6 +69,11 @@ def flagged_report_rows(
     return open_flag(report_rows(issues, page_log, projects, specs), open_statuses)
 
 
+def place_in(projects: Sequence[str]) -> Column:
+    """1-based place of the row's project in a list."""
+    return F.array_position(F.array(*[F.lit(p) for p in projects]).cast("array<string>"), F.col("project")).cast("int")
+
+
 def view_label(view: str, project: Column) -> Column:
     """Label of a view for a project, e.g. ``All CORE Bugs``."""
     head, _, tail = VIEW_LABELS[view].partition("{p}")
@@ -90,24 +97,28 @@ def title_line(label: Column, project: Column, project_name: Column, n: Column,
 def numbered_rows(
     flagged: DataFrame, projects: DataFrame, width: int = ORDER_BUCKET_WIDTH
 ) -> DataFrame:
-    """Report rows with everything the detail views need, computed in one pass.
+    """Report rows with everything the detail views need.
 
     Adds ``project_name``, the project's all and open counts, the row's
     section size, and three fetch-order numbers: within the project, within
     the project's open rows and within its component section.  Grouping the
     open numbering by (project, is_open) numbers closed rows too; those
-    numbers are simply not used.
+    numbers are simply not used.  All of it is worked out on the positions
+    alone and joined back, so the wide rows are shuffled once at most.
     """
+    position = ["batch", "project", "seq"]
+    narrow = flagged.select(*position, "is_open", "Components")
     names = projects.select("project", "project_name")
-    totals = flagged.groupBy("project").agg(
+    totals = narrow.groupBy("project").agg(
         F.count(F.lit(1)).alias("_n_all"), F.count_if(F.col("is_open")).alias("_n_open")
     )
-    sizes = component_counts(flagged.select("project", "Components", "is_open").where(F.col("is_open")))
-    base = flagged.join(names, "project").join(totals, "project")
+    sizes = component_counts(narrow.where(F.col("is_open")))
+    base = narrow.join(names, "project").join(totals, "project")
     base = join_null_safe(base, sizes.withColumnRenamed("n_issues", "_n_section"), ["project", "Components"])
     n = number_within(base, ["project"], "seq", "_rn_all", width)
     n = number_within(n, ["project", "is_open"], "seq", "_rn_open", width)
-    return number_within(n, ["project", "is_open", "Components"], "seq", "_rn_item", width)
+    n = number_within(n, ["project", "is_open", "Components"], "seq", "_rn_item", width)
+    return join_null_safe(flagged, n.drop("is_open", "Components"), position)
 
 
 def bug_report(
@@ -170,14 +181,16 @@ def bug_report(
     )
 
 
-def report_index(counts: DataFrame) -> DataFrame:
-    """The saved tables in creation order: per project (ascending) all, open, then
-    by_item when the project has open rows.  The priority table is not listed.
+def report_index(counts: DataFrame, projects: Sequence[str] | None = None) -> DataFrame:
+    """The saved tables in creation order: per project all, open, then by_item
+    when the project has open rows.  The priority table is not listed.
+    Projects come in the order of ``projects``, or else ascending.
 
     ``counts`` is :func:`view_counts`' output.  The window runs on that small
     table (catalog projects x 3).
     """
     order = F.array_position(F.array(*[F.lit(v) for v in INDEXED_VIEWS]), F.col("view"))
+    place = F.col("project") if projects is None else place_in(projects)
     kept = counts.where(F.col("view").isin(list(INDEXED_VIEWS))).where(
         (F.col("view") != F.lit("by_item")) | (F.col("row_count") > 0)
     )
@@ -185,7 +198,7 @@ def report_index(counts: DataFrame) -> DataFrame:
         F.col("view") == "open", view_label("open", F.col("project"))
     ).otherwise(view_label("by_item", F.col("project")))
     return kept.select(
-        F.row_number().over(Window.orderBy(F.col("project"), order)).cast("int").alias("position"),
+        F.row_number().over(Window.orderBy(place, order)).cast("int").alias("position"),
         "project",
         "view",
         label.alias("label"),

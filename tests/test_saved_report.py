@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from issuetide.plans import jobs
@@ -47,3 +48,14 @@ def test_extend_under_new_name_leaves_original(spark, data_root, scratch):
     assert rows[len(before)]["view"] == "by_assignee"
     copied = REP.read_views(spark, target, back.schema)
     assert copied.exceptAll(back).count() == 0 and back.exceptAll(copied).count() == 0
+
+
+def test_index_follows_the_projects_asked_for(spark, data_root):
+    run_time = dt.datetime(2018, 4, 2, 10, 15)
+    with pytest.warns(UserWarning, match="NOPE"):
+        folder, back = jobs._save_report(
+            spark, f"{data_root}/sf0.001", "test_chosen", run_time, False, ["PAY", "NOPE", "CORE"], ["Status", "ID"]
+        )
+    assert back.columns[-2:] == ["Status", "ID"] and "Priority" not in back.columns
+    index = [r["project"] for r in REP.read_index(spark, folder).orderBy("position").collect()]
+    assert list(dict.fromkeys(index)) == ["PAY", "CORE"]
