@@ -5,7 +5,9 @@ much repetition fail at once.  The others are judged together with their
 language and source (small sources of a language together): the minimum
 covariance determinant method finds the ``CORE`` of the texts with the
 tightest spread, and a text is rejected by its Mahalanobis distance from that
-core, however many odd texts there are.
+core.  The core is half of the texts, so odd texts, copies of one included, can
+be a third of a group and more without entering it; once they near half of the
+group they can pass for regular ones.
 
 The estimate starts from two rankings, one by medians and one by means.
 Repeated concentration steps each keep the nearest texts and take the mean
@@ -36,7 +38,7 @@ MOST_REPEATED_PERCENT = 30
 STATISTICS = ("word_length", "symbols", "dup_lines", "repeats")
 # Spread below which differences of each statistic mean nothing.
 LEAST_SPREAD = (0.1, 0.15, 0.1, 0.15)
-CORE = 0.75
+CORE = 0.5
 STEPS = 3
 SMALL_GROUP = 200
 # Quantiles of the chi-squared distribution with four degrees of freedom: 0.5 and 1 - 1e-6.

@@ -14,7 +14,7 @@ from issuetide.llm.repeated_bytes import remove_repeats
 from issuetide.llm.rows import ROW_KEY
 from issuetide.llm.shards import shard_documents
 from issuetide.llm.source_mix import mix_sources
-from issuetide.llm.text_outliers import text_counts
+from issuetide.llm.text_outliers import judge_texts, text_counts
 from issuetide.llm.url_rules import DigestFile, write_rules
 
 
@@ -84,6 +84,15 @@ def test_text_counts(spark):
     assert [tuple(r) for r in got] == [(19, 20, 1, 1, 18), (2, 6, 0, 0, 0), (0, 0, 0, 0, 0)]
 
 
+def test_copied_junk_is_rejected_up_to_a_third_of_a_source(spark):
+    rng = random.Random(4)
+    plain = [" ".join("".join(rng.choices("abcdefg", k=rng.randint(2, 8))) for _ in range(60)) for _ in range(400)]
+    # Junk made up for the test.
+    junk = "$$ ## buy %% now && " * 2 + " ".join(f"<{i}> ** x{i}" for i in range(40))
+    docs = table(spark, plain + [junk] * 200).selectExpr("*", "'en' AS lang", "'s' AS source")
+    assert {r["doc_id"] for r in judge_texts(docs).where("kept").collect()} == set(range(400))
+
+
 def test_sources_come_near_their_targets(spark):
     rows = [(i, "w " * (i % 50 + 1), f"s{i % 4}") for i in range(2000)]
     got = mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string"))
