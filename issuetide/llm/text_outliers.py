@@ -37,7 +37,7 @@ MOST_REPEATED_PERCENT = 30
 
 STATISTICS = ("word_length", "symbols", "dup_lines", "repeats")
 # Spread below which differences of each statistic mean nothing.
-LEAST_SPREAD = (0.1, 0.15, 0.1, 0.15)
+LEAST_SPREAD = (0.1, 0.05, 0.1, 0.15)
 CORE = 0.5
 STEPS = 3
 SMALL_GROUP = 200

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from issuetide.llm.benchmark_overlap import benchmark_overlaps
 from issuetide.llm.near_duplicates import near_duplicates
-from issuetide.llm.queries import document_toxicity
+from issuetide.llm.queries import document_toxicity, held_out, text_quality_rules
 from issuetide.llm.repeated_bytes import remove_repeats
 from issuetide.llm.rows import ROW_KEY
 from issuetide.llm.shards import shard_documents
@@ -122,6 +122,14 @@ def test_digest_file_confirms_strings(scratch):
     assert file.find([file.string(0), b"other"], np.array([digest, digest])).tolist() == [0, -1]
 
 
+def test_quality_rules_on_held_out_labels(spark, data_root):
+    labels = spark.read.parquet(f"{data_root}/sf0.1/labels.parquet").where(held_out())
+    judged = text_quality_rules(spark, f"{data_root}/sf0.1").where("not base_failed").join(labels, "doc_id")
+    kept = {r["quality"]: r["kept"] for r in judged.groupBy("quality").agg(F.avg(F.col("kept").cast("int")).alias("kept")).collect()}
+    assert kept[1] > 0.99
+    assert kept[0] < 0.1
+
+
 def test_toxicity_on_held_out_labels(spark, data_root):
     labels = spark.read.parquet(f"{data_root}/sf0.1/labels.parquet")
     scored = document_toxicity(spark, f"{data_root}/sf0.1").where("held_out").join(labels, "doc_id")
