@@ -50,12 +50,12 @@ def _bucket_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             yield pa.RecordBatch.from_arrays([pa.array([name] * len(bucket), pa.string()), pa.array(bucket), pa.array(count)], ["lang", "bucket", "n"])
 
 
-def fit_languages(texts: DataFrame, text: str = "text", lang: str = "lang", most_texts: int = 20_000) -> tuple[list[str], np.ndarray]:
-    """Languages and log-likelihoods (language x bucket), from at most ``most_texts`` rows."""
+def fit_languages(texts: DataFrame, text: str = "text", lang: str = "lang") -> tuple[list[str], np.ndarray]:
+    """Languages and log-likelihoods (language x bucket), from all texts of a known language.
+
+    No text is left out, so a language with few texts is known in a corpus of any size.
+    """
     known = texts.where(F.col(lang).isNotNull()).select(F.col(text).cast("string").alias("text"), F.col(lang).alias("lang"))
-    # Hashes choose the rows, so the sample is the same whatever the partitions.
-    share = min(1.0, most_texts / max(known.count(), 1))
-    known = known.where(F.pmod(F.xxhash64("text", "lang"), F.lit(1 << 20)) < int(share * (1 << 20)))
     counts = known.mapInArrow(_bucket_counts, "lang string, bucket long, n long").groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toPandas()
     names = sorted(counts["lang"].unique())
     table = np.full((len(names), BUCKETS), 0.5)

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from issuetide.llm.benchmark_overlap import benchmark_overlaps
+from issuetide.llm.language import fit_languages
 from issuetide.llm.near_duplicates import near_duplicates
 from issuetide.llm.queries import document_toxicity, held_out, text_quality_rules
 from issuetide.llm.repeated_bytes import remove_repeats
@@ -122,6 +123,12 @@ def test_digest_file_confirms_strings(scratch):
     assert file.find([file.string(0), b"other"], np.array([digest, digest])).tolist() == [0, -1]
 
 
+def test_languages_with_few_texts_are_known(spark):
+    common = spark.range(200_000).selectExpr("concat('word', id) AS text", "'en' AS lang")
+    rare = spark.createDataFrame([("ein zwei drei", "de"), ("un deux trois", "fr")], "text string, lang string")
+    assert fit_languages(common.unionByName(rare))[0] == ["de", "en", "fr"]
+
+
 def test_quality_rules_on_held_out_labels(spark, data_root):
     labels = spark.read.parquet(f"{data_root}/sf0.1/labels.parquet").where(held_out())
     judged = text_quality_rules(spark, f"{data_root}/sf0.1").where("not base_failed").join(labels, "doc_id")
