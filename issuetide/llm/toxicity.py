@@ -1,13 +1,13 @@
-"""Score texts for toxicity with class-conditional Kneser-Ney models.
-
-Two language models of order two, one of toxic and one of ordinary text,
-share their backoff counts.  A class keeps of an expression's count only what
-exceeds the share that the common distribution explains, less a margin of
-``DEVIATIONS`` standard deviations; the discounted mass goes to the shared
-backoff.  A rare expression is therefore equally likely in both models and
-says nothing, and only expressions that one class really prefers are stored.
-The score follows from the mean difference of the two log-likelihoods per
-word.
+"""Score texts for toxicity by the log-odds of their words and word pairs.
+
+Toxic and ordinary text each have a model of how many texts hold an expression,
+as a share of the class's total; both share their backoff counts.  A class
+keeps of an expression's count only what exceeds the share that the common
+distribution explains, less a margin of ``DEVIATIONS`` standard deviations; the
+discounted mass goes to the shared backoff.  A rare expression is therefore
+equally likely in both models and says nothing, and only expressions that one
+class really prefers are stored. The score follows from the mean difference of
+the two log-likelihoods per word.
 
 Counts are numbers of distinct texts with the expression, so copies and
 repeats in a text add nothing.  The model is fitted on at most
