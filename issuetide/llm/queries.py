@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from issuetide.llm.benchmark_overlap import benchmark_overlaps
 from issuetide.llm.language import fit_languages, page_languages
+from issuetide.llm.manifest import fold, manifest, row_digest
 from issuetide.llm.near_duplicates import near_duplicates
 from issuetide.llm.repeated_bytes import remove_repeats
 from issuetide.llm.rows import ROW_KEY, read_table, row_key
@@ -103,3 +104,14 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """A quality score for each document, learned from overlapping heuristics."""
     docs = read_table(spark, folder, "documents")
     return quality_scores(docs, fit_quality(docs))
+
+
+def dataset_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Proofs that each document belongs to the dataset, tried on copies of which half lost their line breaks."""
+    values = ("doc_id", "source", "lang", "n_chars")
+    altered = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 2 == 0, F.lit(False))
+    changed = F.when(altered, row_digest(*(F.col(c) for c in values), F.replace("text", F.lit("\n"))))
+    rows = manifest(read_table(spark, folder, "documents"), (*values, "text"), keep={"changed": changed})
+    siblings = F.array_join(F.transform("proof", lambda at: F.concat(at["left"], at["right"])), "")
+    rows = rows.withColumn("folded_root", fold(F.coalesce("changed", "leaf"), F.col("proof")))
+    return rows.select("doc_id", "leaf", "subroot", "root", F.sha2(siblings, 256).alias("proof_sha256"), "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))

@@ -6,9 +6,11 @@ from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from issuetide.session import materialize
+
 # A word is a run of characters other than ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -45,3 +47,20 @@ def slices(batches: Iterable[pa.RecordBatch], column: str, most_bytes: int = 2 <
             held += int(n)
         if start < batch.num_rows:
             yield batch.slice(start)
+
+
+def ranked(rows: DataFrame, group: str, *order: str) -> DataFrame:
+    """``rows`` with ``rank`` (from 0, by ``order``) and ``size``, the number of rows, of each ``group``.
+
+    Rows are sorted across tasks and numbered where they lie, so a group of
+    any size never meets in one task.  ``group`` must not be null.
+    """
+    placed = rows.repartitionByRange(group, *order).sortWithinPartitions(group, *order).withColumn("_at", F.monotonically_increasing_id())
+    placed = materialize(placed, "ranked", "placed")
+    task = F.shiftright("_at", 33)
+    parts = placed.groupBy(group, task.alias("_task")).agg(F.min("_at").alias("_first"), F.count("*").alias("_n"))
+    whole = Window.partitionBy(group)
+    before = F.coalesce(F.sum("_n").over(whole.orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    parts = parts.select(group, "_task", (before - F.col("_first")).alias("_shift"), F.sum("_n").over(whole).alias("size"))
+    placed = placed.withColumn("_task", task).join(materialize(parts, "ranked", "parts"), [group, "_task"])
+    return placed.withColumn("rank", F.col("_at") + F.col("_shift")).drop("_at", "_task", "_shift")
