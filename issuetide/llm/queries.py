@@ -17,6 +17,7 @@ from issuetide.llm.text_outliers import judge_texts
 from issuetide.llm.toxicity import fit_toxicity, toxicity_scores
 from issuetide.llm.url_rules import judge_urls
 from issuetide.llm.weak_quality import fit_quality, quality_scores
+from issuetide.llm.word_search import build_index, search
 
 URL_RULES = (
     ("org/", "allow"),
@@ -115,3 +116,8 @@ def dataset_manifest(spark: SparkSession, folder: str) -> DataFrame:
     siblings = F.array_join(F.transform("proof", lambda at: F.concat(at["left"], at["right"])), "")
     rows = rows.withColumn("folded_root", fold(F.coalesce("changed", "leaf"), F.col("proof")))
     return rows.select("doc_id", "leaf", "subroot", "root", F.sha2(siblings, 256).alias("proof_sha256"), "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best by its words."""
+    return search(build_index(read_table(spark, folder, "documents")), read_table(spark, folder, "benchmark"), most=10)
