@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from issuetide.llm.benchmark_overlap import benchmark_overlaps
+from issuetide.llm.fingerprints import fingerprint_groups
 from issuetide.llm.language import fit_languages, page_languages
 from issuetide.llm.manifest import fold, manifest, row_digest
 from issuetide.llm.near_duplicates import near_duplicates
@@ -121,3 +122,9 @@ def dataset_manifest(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
     """The ten documents that match each benchmark item best by its words."""
     return search(build_index(read_table(spark, folder, "documents")), read_table(spark, folder, "benchmark"), most=10)
+
+
+def fingerprint_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's fingerprint and its group of near copies: four bits of 64 may differ."""
+    found = fingerprint_groups(read_table(spark, folder, "documents"), size=4, differing=4)
+    return found.select("doc_id", F.lpad(F.lower(F.hex("bits")), 16, "0").alias("fingerprint"), F.col("first").alias("component_id"))
