@@ -1,11 +1,12 @@
 """A Spark data source that reads issues through a paged search client.
 
 ``spark.read.format("issue_search")`` pages through each requested project's
-issues by offset.  Planning makes one request per project to learn the total
-and the real page size (a server may cap pages below the size asked for);
-the page offsets are then spread over input partitions, so executors fetch
-pages in parallel.  A failed request raises, which fails the task and lets
-Spark retry it; nothing is silently cut short.
+issues by offset.  Planning asks each project for a single issue to learn the
+total; ranges of offsets are then spread over input partitions, so executors
+fetch pages in parallel.  A server may return shorter pages than asked for:
+a task goes on from what it got until its range is read.  A failed request
+raises, which fails the task and lets Spark retry it; nothing is silently cut
+short.
 
 The client is any object with two methods, built on each executor from the
 ``client`` option (``"module:factory"``) and ``client_options`` (JSON):
@@ -67,16 +68,10 @@ def issue_schema(fields: list[str] | None) -> StructType:
 
 
 @dataclass
-class PagePartition(InputPartition):
-    """The pages one task fetches: (project, start_at) pairs and their size."""
+class RangePartition(InputPartition):
+    """The offsets one task fetches: (project, first, end) ranges."""
 
-    pages: list
-    page_size: int
-
-    def __init__(self, pages: list, page_size: int):
-        super().__init__(pages)
-        self.pages = pages
-        self.page_size = page_size
+    ranges: list[tuple[str, int, int]]
 
 
 def _to_row(value, dtype):
@@ -114,23 +109,17 @@ class IssueSearchReader(DataSourceReader):
         visible = {code for code, _ in client.projects()}
         if not wanted:
             wanted = sorted(visible)
-        pages: list[tuple[str, int, int]] = []
+        totals: list[tuple[str, int]] = []
         for project in wanted:
             if project not in visible:
                 warnings.warn(f"project {project!r} is not visible to the search client", stacklevel=2)
                 continue
-            first, total = client.search(project, self.start_at, self.page_size, self.fields)
-            # A first page shorter than asked while more issues follow is the
-            # server's page cap: page with that size from here on.
-            size = self.page_size
-            if 0 < len(first) < self.page_size and self.start_at + len(first) < total:
-                size = len(first)
-            for start in range(self.start_at, max(total, self.start_at), size):
-                pages.append((project, start, size))
-        if not pages:
-            return [PagePartition([], self.page_size)]
-        n = min(self.n_parts, len(pages))
-        return [PagePartition(pages[i::n], self.page_size) for i in range(n)]
+            totals.append((project, client.search(project, self.start_at, 1, self.fields)[1]))
+        # Tasks get about the same number of whole pages.
+        pages = sum(-(-max(total - self.start_at, 0) // self.page_size) for _, total in totals)
+        span = max(1, -(-pages // self.n_parts)) * self.page_size
+        ranges = [(p, first, min(first + span, total)) for p, total in totals for first in range(self.start_at, total, span)]
+        return [RangePartition(ranges[i :: self.n_parts]) for i in range(min(self.n_parts, max(1, len(ranges))))]
 
     def read(self, partition) -> Iterator[tuple]:
         client = make_client(self.options)
@@ -139,19 +128,11 @@ class IssueSearchReader(DataSourceReader):
                 yield (code, name)
             return
         bag = self.schema["fields"].dataType
-        for project, start, size in partition.pages:
-            end = start + size
+        for project, start, end in partition.ranges:
             while start < end:
-                issues, total = client.search(project, start, end - start, self.fields)
+                issues, total = client.search(project, start, min(self.page_size, end - start), self.fields)
                 for i, issue in enumerate(issues):
-                    yield (
-                        issue.get("key"),
-                        project,
-                        self.batch,
-                        start + i,
-                        _to_row(issue.get("fields"), bag),
-                    )
-                # A page shorter than asked while more issues follow: ask for the rest.
+                    yield (issue.get("key"), project, self.batch, start + i, _to_row(issue.get("fields"), bag))
                 start += len(issues)
                 if not issues or start >= total:
                     break
@@ -196,12 +177,14 @@ class ExportFolderClient:
             return sorted(json.load(fh).items())
 
     def search(self, project: str, start_at: int, max_results: int, fields=None):
-        path = os.path.join(self.folder, f"{project}.jsonl")
-        with open(path, encoding="utf-8") as fh:
-            issues = [json.loads(line) for line in fh if line.strip()]
         size = min(max_results, self.page_cap) if self.page_cap else max_results
-        page = issues[start_at : start_at + size]
+        page, total = [], 0
+        with open(os.path.join(self.folder, f"{project}.jsonl"), encoding="utf-8") as fh:
+            for line in filter(str.strip, fh):
+                if start_at <= total < start_at + size:
+                    page.append(json.loads(line))
+                total += 1
         if fields:
             keep = set(fields)
             page = [{"key": i.get("key"), "fields": {k: v for k, v in (i.get("fields") or {}).items() if k in keep}} for i in page]
-        return page, len(issues)
+        return page, total
