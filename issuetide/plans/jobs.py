@@ -30,6 +30,7 @@ from ..operators import landing as L
 from ..operators import rules as R
 from ..operators import scans as S
 from ..operators import selection as SEL
+from ..operators import similar as SIM
 from ..operators import suggest as SUG
 from ..operators import summary as SUM
 from ..operators.ordering import number_within, previous_in_order
@@ -801,6 +802,14 @@ def stream_comment_refresh(spark: SparkSession, base: str, run_dir: str | None =
 # --------------------------------------------------------------- suggestions
 
 
+def likely_duplicates(spark: SparkSession, base: str) -> DataFrame:
+    """For each open issue the issue of any project whose summary is most like its own, to catch bugs reported twice."""
+    t = _tables(spark, base)
+    words = F.array_sort(F.array_distinct(SIM.text_words(F.col("fields.summary"))))
+    cur = CUR.current_rows(t.issues, {"Status": F.col("fields.status.name"), "words": words})
+    return SIM.most_similar(SEL.open_flag(cur, t.open_statuses, name="asked").select("key", "words", "asked"))
+
+
 def suggest_component(spark: SparkSession, base: str) -> DataFrame:
     """Suggest a component for open current issues without one.
 

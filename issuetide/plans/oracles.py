@@ -733,6 +733,21 @@ held AS (SELECT DISTINCT i.project, i.seq, i.key FROM issues i JOIN source USING
 SELECT s.batch, s.project, h.seq, h.key FROM stopped s JOIN held h USING (project)
 WHERE NOT EXISTS (SELECT 1 FROM ok WHERE ok.batch = s.batch AND ok.project = s.project AND ok.s <= h.seq AND h.seq < ok.e)"""
 
+LIKELY_DUPLICATES_SQL = f"""WITH {CURRENT_CTE},
+words AS (
+  SELECT key, project, fields.status.name AS Status,
+    list_sort(list_distinct(regexp_extract_all(translate(fields.summary, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+      '[^\\x00-\\x2F\\x3A-\\x40\\x5B-\\x60\\x7B-\\x7F]+'))) AS w FROM cur
+),
+open_words AS (SELECT * FROM words c WHERE {_is_open('c')} AND len(w) > 0),
+pairs AS (
+  SELECT a.key, b.key AS other, len(list_intersect(a.w, b.w)) AS shared, len(a.w) + len(b.w) AS held
+  FROM open_words a JOIN words b ON a.key <> b.key AND len(b.w) BETWEEN len(a.w) * 0.8 AND len(a.w) * 1.25
+)
+SELECT key, other AS similar_key, CAST(shared AS DOUBLE) / (held - shared) AS similarity FROM pairs
+WHERE shared * 5 >= (held - shared) * 4
+QUALIFY row_number() OVER (PARTITION BY key ORDER BY CAST(shared AS DOUBLE) / (held - shared) DESC, other) = 1"""
+
 _QUERIES = {
     "extract_fields": EXTRACT_FIELDS_SQL,
     "scan_issues": SCAN_ISSUES_SQL,
@@ -806,6 +821,7 @@ _QUERIES = {
     "assignee_load_trend": ASSIGNEE_LOAD_TREND_SQL,
     "misspelt_labels": MISSPELT_LABELS_SQL,
     "finish_stopped_scans": FINISH_STOPPED_SCANS_SQL,
+    "likely_duplicates": LIKELY_DUPLICATES_SQL,
 }
 
 
