@@ -32,6 +32,7 @@ from ..operators import scans as S
 from ..operators import selection as SEL
 from ..operators import similar as SIM
 from ..operators import suggest as SUG
+from ..operators import suggest_runs as SR
 from ..operators import summary as SUM
 from ..operators.ordering import number_within, previous_in_order
 from ..session import by_project, materialize, new_run_dir
@@ -827,9 +828,21 @@ def suggest_component(spark: SparkSession, base: str) -> DataFrame:
             "components": F.col("fields.components"),
         },
     )
+    cur = materialize(cur, "suggest_component", "current")
     model = SUG.fit_suggester(SUG.training_rows(cur))
     wanted = SEL.open_rows(cur, t.open_statuses).where(
         F.col("components").isNull() | (F.size("components") == 0)
     )
     text = SUG.issue_text(F.col("project"), F.col("summary"), F.col("description"))
     return SUG.suggest(model, wanted.select("key", "project", text.alias("text")))
+
+
+def suggest_component_eval(spark: SparkSession, base: str) -> DataFrame:
+    """How often component suggestions are right after each fetch run, tried on a fifth of the issues.
+
+    Issues whose keys end in 0 or 5 are only tested, never learned from.
+    """
+    examples = materialize(SR.run_examples(_tables(spark, base).issues), "suggest_component_eval", "examples")
+    held_out = F.col("key").rlike("[05]$")
+    suggested = SR.suggest_after_runs(examples.where(held_out & (F.size("names") > 0)), *SR.component_evidence(examples.where(~held_out)))
+    return SR.suggestion_accuracy(materialize(suggested.drop("words"), "suggest_component_eval", "suggestions"))
