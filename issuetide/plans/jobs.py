@@ -28,6 +28,7 @@ from ..operators import extract as X
 from ..operators import history as H
 from ..operators import landing as L
 from ..operators import rules as R
+from ..operators import run_summaries as RS
 from ..operators import scans as S
 from ..operators import selection as SEL
 from ..operators import similar as SIM
@@ -748,6 +749,14 @@ def approx_top_components(spark: SparkSession, base: str, k: int = 10) -> DataFr
     return A.top_components(SEL.open_rows(cur, t.open_statuses), k)
 
 
+def run_range_estimates(spark: SparkSession, base: str, run_dir: str | None = None) -> DataFrame:
+    """Reporters and comments per issue over every one to three consecutive fetch runs, from a summary stored for each run."""
+    issues = _tables(spark, base).issues
+    summaries = RS.store_summaries(issues, f"{run_dir or new_run_dir(spark, 'run_range_estimates')}/summaries")
+    estimates = RS.range_estimates(summaries, RS.run_ranges(issues.select("batch").distinct(), longest=3), quantile=0.9)
+    return estimates.withColumnRenamed("comments_quantile", "comments_p90")
+
+
 # --------------------------------------------------------------- streaming
 
 
