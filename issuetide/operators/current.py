@@ -70,12 +70,6 @@ def current_with_fields(issues: DataFrame) -> DataFrame:
     return current_rows(issues, {"fields": F.col("fields")})
 
 
-def lookup_keys(current: DataFrame, keys_df: DataFrame) -> DataFrame:
-    """Current rows whose key equals a requested key exactly; misses give no row."""
-    wanted = keys_df.select(F.col("key")).distinct()
-    return current.join(wanted, "key", "left_semi")
-
-
 def batch_versions(issues: DataFrame) -> DataFrame:
     """One version per (key, batch): the row at the key's smallest seq in the batch.
 

@@ -27,6 +27,7 @@ from ..operators import current as CUR
 from ..operators import extract as X
 from ..operators import history as H
 from ..operators import landing as L
+from ..operators import lookup as LO
 from ..operators import rules as R
 from ..operators import run_summaries as RS
 from ..operators import scans as S
@@ -191,12 +192,20 @@ def lookup_issues(
     spark: SparkSession,
     base: str,
     keys: Sequence[str] = ("CORE-1", "PAY-3", "core-1", "NOPE-1", "CORE-1"),
+    run_dir: str | None = None,
 ) -> DataFrame:
-    """Current issues with a requested key (exact match); misses give no row."""
-    t = _tables(spark, base)
-    cur = CUR.current_rows(t.issues, {"Status": F.col("fields.status.name")})
-    wanted = spark.createDataFrame([(k,) for k in keys], "key string")
-    return CUR.lookup_keys(cur, wanted).select("key", "project", "batch", "Status")
+    """Current issues with a requested key (exact match); misses give no row.
+
+    The current issues are merged into a lookup table below ``run_dir`` first.
+    Later calls with that folder only read the few row groups that hold the keys.
+    """
+    path, schema = f"{run_dir or new_run_dir(spark, 'lookup_issues')}/current", "key string, project string, batch long, Status string"
+    table = LO.open_lookup_table(spark, path, schema)
+    if table is None:
+        current = CUR.current_rows(_tables(spark, base).issues, {"Status": F.col("fields.status.name")})
+        LO.write_lookup_table(current.select("key", "project", "batch", "Status"), path)
+        table = LO.open_lookup_table(spark, path, schema)
+    return LO.find_keys(table, keys)
 
 
 def issue_changes(spark: SparkSession, base: str) -> DataFrame:
