@@ -146,8 +146,13 @@ def heading_columns(headings: list[str], specs: list[FieldSpec]) -> list[Column]
     """The report columns that headings name, in their order (titles match exactly).
 
     An unknown heading gives a column of ``''`` and a warning; an empty
-    heading list selects every mapped title in position order.
+    heading list selects every mapped title in position order.  Headings that
+    repeat, or differ only by case, are refused.
     """
+    names = [column_name(h).lower() for h in headings]
+    repeated = [h for h, n in zip(headings, names, strict=True) if names.count(n) > 1]
+    if repeated:
+        raise ValueError(f"headings ask for the same column twice: {repeated}")
     titles = {s.title: s.column for s in specs}
     if not headings:
         headings = [s.title for s in specs]

@@ -27,10 +27,9 @@ from ..config import (
     VIEW_LABELS,
 )
 from ..functions.dates import format_file_suffix, format_run_stamp
-from ..session import by_project
+from ..session import by_project, materialize
 from ..functions.transforms import TransformRegistry
 from ..operators.extract import FieldSpec, distinct_positions, flatten
-from ..operators.ordering import join_null_safe, number_within
 from ..operators.scans import latest_complete_scans
 from ..operators.selection import open_flag
 from ..operators.summary import component_counts, priority_counts, view_counts
@@ -101,24 +100,50 @@ def numbered_rows(
 
     Adds ``project_name``, the project's all and open counts, the row's
     section size, and three fetch-order numbers: within the project, within
-    the project's open rows and within its component section.  Grouping the
-    open numbering by (project, is_open) numbers closed rows too; those
-    numbers are simply not used.  All of it is worked out on the positions
-    alone and joined back, so the wide rows are shuffled once at most.
+    the project's open rows and within its component section.  Only open rows
+    have the last two.
+
+    Positions are dealt by project and ``width`` offsets, once; all three
+    numbers are taken there.  What comes before each such part, and all the
+    totals, follow from one small table of counts.  The wide rows are joined
+    to the numbers at the end.
     """
     position = ["batch", "project", "seq"]
-    narrow = flagged.select(*position, "is_open", "Components")
-    names = projects.select("project", "project_name")
-    totals = narrow.groupBy("project").agg(
-        F.count(F.lit(1)).alias("_n_all"), F.count_if(F.col("is_open")).alias("_n_open")
+    part, section = ["project", "_part"], ["project", "_part", "is_open", "Components"]
+    narrow = flagged.select(*position, "is_open", "Components", F.floor(F.col("seq") / width).alias("_part")).repartition(*part)
+
+    def number(*keys: str) -> Column:
+        return F.row_number().over(Window.partitionBy(*part, *keys).orderBy("seq", "batch"))
+
+    numbers = narrow.withColumns({"_all": number(), "_open": number("is_open"), "_item": number("is_open", "Components")})
+
+    def earlier(count: str, *keys: str) -> Column:
+        return F.coalesce(F.sum(count).over(Window.partitionBy("project", *keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+
+    def whole(count: str, *keys: str) -> Column:
+        return F.sum(count).over(Window.partitionBy("project", *keys))
+
+    counts = materialize(narrow.groupBy(*section).agg(F.count("*").alias("_n")), "numbered_rows", "counts")
+    parts = counts.groupBy(*part).agg(F.sum("_n").alias("_n"), F.sum(F.when(F.col("is_open"), F.col("_n")).otherwise(0)).alias("_o"))
+    parts = parts.select(*part, whole("_n").alias("_n_all"), whole("_o").alias("_n_open"), earlier("_n").alias("_before_all"), earlier("_o").alias("_before_open"))
+    group = ("is_open", "Components")
+    items = counts.select(*section, whole("_n", *group).alias("_n_section"), earlier("_n", *group).alias("_before_item"))
+    before = items.join(parts, part).join(projects.select("project", "project_name"), "project")
+    before = materialize(before.withColumnsRenamed({"is_open": "_is_open", "Components": "_components"}), "numbered_rows", "before")
+
+    same = F.col("is_open").eqNullSafe(F.col("_is_open")) & F.col("Components").eqNullSafe(F.col("_components"))
+    found = numbers.alias("n").join(before.alias("b"), (F.col("n.project") == F.col("b.project")) & (F.col("n._part") == F.col("b._part")) & same)
+    found = found.select(
+        *(F.col(f"n.{c}") for c in position),
+        "project_name",
+        "_n_all",
+        "_n_open",
+        "_n_section",
+        (F.col("_before_all") + F.col("_all")).alias("_rn_all"),
+        F.when(F.col("is_open"), F.col("_before_open") + F.col("_open")).alias("_rn_open"),
+        F.when(F.col("is_open"), F.col("_before_item") + F.col("_item")).alias("_rn_item"),
     )
-    sizes = component_counts(narrow.where(F.col("is_open")))
-    base = narrow.join(names, "project").join(totals, "project")
-    base = join_null_safe(base, sizes.withColumnRenamed("n_issues", "_n_section"), ["project", "Components"])
-    n = number_within(base, ["project"], "seq", "_rn_all", width)
-    n = number_within(n, ["project", "is_open"], "seq", "_rn_open", width)
-    n = number_within(n, ["project", "is_open", "Components"], "seq", "_rn_item", width)
-    return join_null_safe(flagged, n.drop("is_open", "Components"), position)
+    return flagged.join(found, position)
 
 
 def bug_report(
@@ -317,6 +342,15 @@ def read_saved_view(spark: SparkSession, path: str) -> DataFrame | None:
     return spark.read.schema(StructType(fields)).parquet(path)
 
 
+def _has_text(spark: SparkSession, path: str) -> bool:
+    try:
+        return bool(spark.read.text(path).inputFiles())
+    except AnalysisException as e:
+        if "PATH_NOT_FOUND" in str(e):
+            return False
+        raise
+
+
 def extend_report(
     spark: SparkSession,
     folder: str,
@@ -326,8 +360,8 @@ def extend_report(
 ) -> DataFrame:
     """Add ``new_view`` (partitioned by project) to a saved report and refresh its index.
 
-    In place when ``target`` is None; otherwise the old views are copied
-    unchanged to ``target`` and the original report is left untouched.  The
+    In place when ``target`` is None; otherwise the old views, text copies
+    included, are copied unchanged to ``target`` and the original report is left untouched.  The
     new index rows follow the old ones: one per project having rows in the new
     view, ascending code.  Returns the refreshed index.
     """
@@ -343,6 +377,8 @@ def extend_report(
             src = read_saved_view(spark, f"{folder}/{v}")
             if src is not None:
                 by_project(src).write.partitionBy("project").parquet(f"{dest}/{v}")
+                if _has_text(spark, f"{folder}/text/{v}"):
+                    by_project(src).write.partitionBy("project").options(**CSV_WRITE_OPTIONS).csv(f"{dest}/text/{v}")
         version = 0
     by_project(new_view).write.partitionBy("project").parquet(f"{dest}/{view}")
     written = read_saved_view(spark, f"{dest}/{view}")
