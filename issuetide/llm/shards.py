@@ -7,9 +7,10 @@ the others stay as they are.  The sums behind the splits are taken over
 narrow (hash, bytes) row is read about once per eight bits of depth.
 
 Documents that repeat an id and a text have one hash.  When such a group, or
-a single document, exceeds the limit alone, no bit can split it: a repeated
-document is then dealt at random over numbered parts of its shard, and a
-single one is a shard of its own.  Null and empty texts have 0 bytes.
+a single document, exceeds the limit alone, no bit can split it: repeated
+documents are then numbered, and as many as fit go into each numbered part of
+their shard.  A document over the limit is a shard of its own.  Null and empty
+texts have 0 bytes.  A column ``shard`` of the input is replaced.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from issuetide.operators.ordering import ranked
 from issuetide.session import materialize, new_run_dir
 
 STEP = 8
@@ -30,9 +32,10 @@ def _prefix(bits: Column | int, name: str = "hash") -> Column:
 
 
 def shard_directory(sizes: DataFrame, most_bytes: int) -> list[tuple[int, DataFrame]]:
-    """For each depth looked at, a table from hash prefix (``cell``) to ``shard`` and ``parts``.
+    """For each depth looked at, a table from hash prefix (``cell``) to ``shard`` and ``fit``.
 
-    ``sizes`` has ``hash`` and ``bytes``.
+    ``sizes`` has ``hash`` and ``bytes``.  ``fit`` is null, but for repeated
+    documents over the limit how many of them a part may hold.
     """
     found, depth, rest = [], 0, sizes
     while depth < 64:
@@ -46,13 +49,12 @@ def shard_directory(sizes: DataFrame, most_bytes: int) -> list[tuple[int, DataFr
             F.sum("bytes").alias("bytes"), F.sum("rows").alias("rows"), F.min("low").alias("low"), F.max("high").alias("high")
         )
         one = F.col("low") == F.col("high")
-        fits = levels.where((F.col("bytes") <= most_bytes) | one).select(
-            "shard", F.when((F.col("bytes") > most_bytes) & (F.col("rows") > 1), F.ceil(F.col("bytes") * 2 / most_bytes)).otherwise(1).cast("int").alias("parts")
-        )
+        fit = F.greatest(F.floor(most_bytes * F.col("rows") / F.col("bytes")), F.lit(1))
+        fits = levels.where((F.col("bytes") <= most_bytes) | one).select("shard", F.when((F.col("bytes") > most_bytes) & (F.col("rows") > 1), fit).alias("fit"))
         candidates = cells.select("cell", F.explode(F.sequence(F.lit(depth - STEP), F.lit(depth))).alias("bits"))
         candidates = candidates.withColumn("shard", F.expr("substring(cell, 1, bits)")).join(fits, "shard")
-        shortest = candidates.groupBy("cell").agg(F.min(F.struct("bits", "shard", "parts")).alias("s"))
-        directory = materialize(shortest.select("cell", "s.shard", "s.parts"), "shards", "directory")
+        shortest = candidates.groupBy("cell").agg(F.min(F.struct("bits", "shard", "fit")).alias("s"))
+        directory = materialize(shortest.select("cell", "s.shard", "s.fit"), "shards", "directory")
         found.append((depth, directory))
         large = cells.join(directory, "cell", "left_anti").select("cell")
         if not large.limit(1).count():
@@ -67,16 +69,25 @@ def shard_documents(docs: DataFrame, most_bytes: int = MOST_BYTES, text: str = "
     key = F.xxhash64(F.col(ident), F.col(text))
     sizes = materialize(docs.select(key.alias("hash"), F.coalesce(F.octet_length(F.col(text)), F.lit(0)).cast("long").alias("bytes")), "shards", "sizes")
     columns = docs.columns
-    out, shards = docs.withColumn("_hash", key), []
+    out, shards, fits = docs.withColumn("_hash", key), [], []
     for depth, directory in shard_directory(sizes, most_bytes):
-        cell, shard = f"_cell_{depth}", f"_shard_{depth}"
-        part = F.when(F.col("_parts") > 1, F.concat(F.lit("-"), F.floor(F.rand(depth) * F.col("_parts")).cast("string"))).otherwise("")
-        table = directory.select(F.col("cell").alias(cell), F.concat(F.lit("s"), "shard").alias(shard), F.col("parts").alias("_parts"))
+        cell, shard, fit = f"_cell_{depth}", f"_shard_{depth}", f"_fit_{depth}"
+        table = directory.select(F.col("cell").alias(cell), F.concat(F.lit("s"), "shard").alias(shard), F.col("fit").alias(fit))
+        if table.where(F.col(fit).isNotNull()).limit(1).count():
+            fits.append(F.col(fit))
         if table.count() <= BROADCAST_ROWS:
             table = F.broadcast(table)
-        out = out.join(table, _prefix(depth, "_hash") == F.col(cell), "left").withColumn(shard, F.concat(shard, part)).drop(cell, "_parts")
+        out = out.join(table, _prefix(depth, "_hash") == F.col(cell), "left").drop(cell)
         shards.append(F.col(shard))
-    return out.select(*columns, F.coalesce(*shards).alias("shard"))
+    shard = F.coalesce(*shards).alias("shard")
+    if not fits:
+        return out.select(*columns, shard)
+    out = out.select(*columns, shard, "_hash", F.coalesce(*fits).alias("_fit"))
+    # Numbered by all their values, so that a task that runs again deals them alike.
+    repeated = out.where("_fit is not null").select("_hash", "_fit", F.struct(*columns, "shard").alias("_row"))
+    repeated = ranked(repeated.withColumn("_order", F.xxhash64(F.to_json("_row"))), "_hash", "_order")
+    part = F.concat("_row.shard", F.lit("-"), F.floor(F.col("rank") / F.col("_fit")).cast("string")).alias("shard")
+    return out.where("_fit is null").select(*columns, "shard").unionByName(repeated.select(*(F.col("_row")[c].alias(c) for c in columns), part))
 
 
 def write_shards(docs: DataFrame, most_bytes: int = MOST_BYTES, **columns: str) -> DataFrame:
