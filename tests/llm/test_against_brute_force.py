@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
@@ -78,6 +79,23 @@ def test_benchmark_item_is_found_with_replaced_words(spark):
     assert [tuple(r) for r in got] == [(0, 7, 3)]
 
 
+def test_every_accepted_replacement_is_found(spark):
+    items = {n: [f"n{n}w{i}" for i in range(n)] for n in range(1, 31)}
+    texts, want = [], []
+    for n, item in items.items():
+        spans = [set(c) for k in range(n // 5 + 1) for c in combinations(range(n), k)] if n <= 15 else [{0, n - 1}, set(range(15, n)), {1, 4, 9, 14}]
+        for gone in spans:
+            words = [f"x{i}" if i in gone else w for i, w in enumerate(item)]
+            texts.append(" ".join(words) if len(texts) % 2 else f"a b {' '.join(words)} c")
+            width = min(n, 15)
+            if any(sum(i not in gone for i in range(s, s + width)) * 100 >= 80 * width for s in range(n - width + 1)):
+                want.append((len(texts) - 1, n))
+    benchmark = spark.createDataFrame([(n, " ".join(item)) for n, item in items.items()], "item_id long, text string")
+    got = benchmark_overlaps(table(spark, texts), benchmark).select(F.col(ROW_KEY)["id"], "item").distinct().collect()
+    assert sorted(map(tuple, got)) == want
+    assert len(want) > 900
+
+
 def test_text_counts(spark):
     nine = "a b c d e f g h i"
     texts = [f"{nine}\n{nine}\n \n \nx#", "one two", ""]
@@ -113,6 +131,15 @@ def test_shards_fit_and_keep_everything(spark):
     assert not any(a != b and b.startswith(a) for a in names for b in names)
 
 
+def test_shards_of_repeated_rows_fit(spark):
+    rows = [(i, "x" * (300 + i), f"{i}-{j}", j) for i in range(40) for j in range(7)] + [(99, "y" * 3000, "long", 0)] * 2
+    docs = spark.createDataFrame(rows, "doc_id long, text string, size string, rank int")
+    got = shard_documents(docs, 1000)
+    sizes = got.groupBy("shard").agg(F.sum(F.length("text")).alias("bytes"), F.count("*").alias("rows")).collect()
+    assert all(r["bytes"] <= 1000 or r["rows"] == 1 for r in sizes)
+    assert sorted(map(tuple, got.drop("shard").collect())) == sorted(rows)
+
+
 def test_digest_file_confirms_strings(scratch):
     import numpy as np
 
