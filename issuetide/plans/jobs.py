@@ -22,12 +22,16 @@ from ..functions import dates as D
 from ..functions import transforms as T
 from ..functions.paths import get_path as path_column
 from ..operators import approx as A
+from ..operators import archive as AR
 from ..operators import comments as C
 from ..operators import current as CUR
 from ..operators import extract as X
 from ..operators import history as H
+from ..operators import issue_search as IS
 from ..operators import landing as L
 from ..operators import lookup as LO
+from ..operators import report_changes as RC
+from ..operators import response as RT
 from ..operators import rules as R
 from ..operators import run_summaries as RS
 from ..operators import scans as S
@@ -344,6 +348,28 @@ def export_comments(spark: SparkSession, base: str) -> DataFrame:
     return back.select("key", "project", "source", "pos", "comment_id", "Author", "Body", "Updated")
 
 
+def comment_archive(spark: SparkSession, base: str) -> DataFrame:
+    """Save every comment any fetch ever showed, with its last known text and whether it was deleted since."""
+    t = _tables(spark, base)
+    return materialize(AR.comment_archive(t.issues, t.comment_refresh), "comment_archive")
+
+
+def first_response_times(spark: SparkSession, base: str) -> DataFrame:
+    """Per project, how long reporters wait for the first answer and how many issues never got one."""
+    t = _tables(spark, base)
+    cur = CUR.current_rows(
+        t.issues,
+        {
+            "reporter": F.col("fields.reporter.displayName"),
+            "created": D.parse_instant(F.col("fields.created")),
+            "embedded": RT.answers(F.col("fields.comment.comments")),
+        },
+    )
+    again = t.comment_refresh.withColumn("comment", F.struct(RT.answers(F.col("comment.comments")).alias("comments")))
+    waits = RT.first_waits(C.choose_comments(cur, again))
+    return RT.response_times(materialize(waits, "first_response_times", "waits"))
+
+
 def orphan_refresh_keys(spark: SparkSession, base: str) -> DataFrame:
     """Comment fetches for keys no issue row carries."""
     t = _tables(spark, base)
@@ -766,6 +792,24 @@ def run_range_estimates(spark: SparkSession, base: str, run_dir: str | None = No
     return estimates.withColumnRenamed("comments_quantile", "comments_p90")
 
 
+def compare_reports(spark: SparkSession, base: str) -> DataFrame:
+    """What changed since each project's previous report: issues new or gone, and every changed column."""
+    t = _tables(spark, base)
+    return RC.report_changes(t.issues, RC.last_two_scans(t.page_log, t.projects), X.field_specs(t.field_map))
+
+
+def search_text(
+    spark: SparkSession,
+    base: str,
+    queries: Sequence[str] = ("login timeout", "Invoice export crash", "größe", "login login zzzz"),
+) -> DataFrame:
+    """The ten current issues that best match each query, by summary, description and comments."""
+    wanted = IS.query_words(spark, queries)
+    asked = sorted({w for words in wanted.values() for w in words})
+    cur = CUR.current_rows(_tables(spark, base).issues, {"found": IS.word_counts(IS.issue_words(), asked)})
+    return IS.best_issues(cur.select("key", "found.*"), wanted, asked)
+
+
 # --------------------------------------------------------------- streaming
 
 

@@ -748,6 +748,75 @@ SELECT key, other AS similar_key, CAST(shared AS DOUBLE) / (held - shared) AS si
 WHERE shared * 5 >= (held - shared) * 4
 QUALIFY row_number() OVER (PARTITION BY key ORDER BY CAST(shared AS DOUBLE) / (held - shared) DESC, other) = 1"""
 
+COMMENT_ARCHIVE_SQL = """WITH lists AS (
+  SELECT DISTINCT key, fetched_at, 0 AS again, batch, seq, project, fields.comment.comments AS cs FROM issues
+  UNION ALL SELECT DISTINCT key, fetched_at, 1, 0, 0, '', comment.comments FROM comment_refresh
+),
+aged AS (
+  SELECT *, row_number() OVER (PARTITION BY key ORDER BY fetched_at, again, batch, seq DESC, project) AS age,
+    count(*) OVER (PARTITION BY key) AS n_lists
+  FROM lists WHERE cs IS NOT NULL
+),
+seen AS (SELECT * EXCLUDE (cs), unnest(cs) AS c, generate_subscripts(cs, 1) AS pos FROM aged)
+SELECT key, c.id AS comment_id, c.author.displayName AS Author, c.body AS Body,
+  min(fetched_at) OVER (PARTITION BY key, c.id) AS first_seen, fetched_at AS last_seen, age < n_lists AS deleted
+FROM seen WHERE c.id IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY key, c.id ORDER BY age DESC, pos DESC) = 1"""
+
+_TITLES = (
+    "ID", "Summary", "Status", "Issue Type", "Sprint", "Type", "Components", "Priority", "Assignee", "Reporter",
+    "Date Created", "Date Updated", "Resolution", "Description", "Environment", "Severity", "Latest Comment",
+)
+_CELLS = ", ".join(f"{{'title': '{t}', 'o': o.{t.replace(' ', '_')}, 'n': n.{t.replace(' ', '_')}}}" for t in _TITLES)
+
+COMPARE_REPORTS_SQL = f"""WITH {COMPLETE_SCANS_CTE}, {FLAT_ROWS_CTE},
+before AS (
+  SELECT c.project, max(c.batch) AS batch FROM complete c JOIN chosen l ON l.project = c.project AND c.batch < l.batch GROUP BY c.project
+),
+first_rows AS (SELECT * FROM flat QUALIFY row_number() OVER (PARTITION BY project, batch, ID ORDER BY seq) = 1),
+o AS (SELECT f.* FROM first_rows f JOIN before USING (project, batch)),
+n AS (SELECT f.* FROM first_rows f JOIN chosen USING (project, batch) WHERE project IN (SELECT project FROM before)),
+cells AS (SELECT n.project, n.ID AS key, unnest([{_CELLS}]) AS c FROM o JOIN n ON o.project = n.project AND o.ID = n.ID)
+SELECT project, key, 'changed' AS change, c.title AS title, c.o AS old_value, c.n AS new_value FROM cells WHERE c.o IS DISTINCT FROM c.n
+UNION ALL SELECT project, ID, 'new', NULL, NULL, NULL FROM n WHERE (project, ID) NOT IN (SELECT (project, ID) FROM o)
+UNION ALL SELECT project, ID, 'gone', NULL, NULL, NULL FROM o WHERE (project, ID) NOT IN (SELECT (project, ID) FROM n)"""
+
+FIRST_RESPONSE_TIMES_SQL = f"""WITH {CURRENT_CTE},
+fresh AS (SELECT key, comment FROM comment_refresh QUALIFY row_number() OVER (PARTITION BY key ORDER BY fetched_at DESC) = 1),
+lists AS (
+  SELECT c.key, c.project, c.fields.reporter.displayName AS reporter, {_instant('c.fields.created')} AS created,
+    CASE WHEN r.key IS NULL THEN c.fields.comment.comments ELSE r.comment.comments END AS cs
+  FROM cur c LEFT JOIN fresh r USING (key)
+),
+answers AS (SELECT key, reporter, created, c.author.displayName AS author, {_instant('c.created')} AS answered FROM (SELECT *, unnest(cs) AS c FROM lists)),
+firsts AS (SELECT key, min(answered) AS answered FROM answers WHERE author IS NOT NULL AND author IS DISTINCT FROM reporter AND answered >= created GROUP BY key),
+waits AS (
+  SELECT project, (epoch_ms(answered) - epoch_ms(created)) / 3600000.0 AS wait FROM lists LEFT JOIN firsts USING (key) WHERE created IS NOT NULL
+),
+ordered AS (SELECT project, list(wait ORDER BY wait) FILTER (WHERE wait IS NOT NULL) AS w, count(*) AS n FROM waits GROUP BY project)
+SELECT project, n AS n_issues, n - coalesce(len(w), 0) AS n_unanswered,
+  CAST(w[(len(w) + 1) // 2] AS DOUBLE) AS median_hours, CAST(w[(len(w) * 9 + 9) // 10] AS DOUBLE) AS p90_hours
+FROM ordered"""
+
+_WORDS = "regexp_extract_all(translate({s}, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[^\\x00-\\x2F\\x3A-\\x40\\x5B-\\x60\\x7B-\\x7F]+')"
+
+SEARCH_TEXT_SQL = f"""WITH {CURRENT_CTE},
+texts AS (
+  SELECT key, concat_ws(' ', fields.summary, fields.description, array_to_string(list_transform(fields.comment.comments, lambda c: c.body), ' ')) AS t FROM cur
+),
+words AS (SELECT key, unnest({_WORDS.format(s='t')}) AS word FROM texts),
+lengths AS (SELECT key, count(*) AS length FROM words GROUP BY key),
+counts AS (SELECT key, word, count(*) AS f, count(*) OVER (PARTITION BY word) AS n FROM words GROUP BY key, word),
+queries(query) AS (VALUES ('login timeout'), ('Invoice export crash'), ('größe'), ('login login zzzz')),
+asked AS (SELECT DISTINCT query, unnest({_WORDS.format(s='query')}) AS word FROM queries),
+scores AS (
+  SELECT query, key, round(sum(ln(((SELECT count(*) FROM lengths) + 1) / (n + 0.5)) * 2.2 * f
+    / (f + 0.3 + 0.9 * length / (SELECT avg(length) FROM lengths))), 6) AS score
+  FROM asked JOIN counts USING (word) JOIN lengths USING (key) GROUP BY query, key
+)
+SELECT query, CAST(row_number() OVER (PARTITION BY query ORDER BY score DESC, key) AS INTEGER) AS rank, key, score
+FROM scores QUALIFY rank <= 10"""
+
 _QUERIES = {
     "extract_fields": EXTRACT_FIELDS_SQL,
     "scan_issues": SCAN_ISSUES_SQL,
@@ -822,6 +891,10 @@ _QUERIES = {
     "misspelt_labels": MISSPELT_LABELS_SQL,
     "finish_stopped_scans": FINISH_STOPPED_SCANS_SQL,
     "likely_duplicates": LIKELY_DUPLICATES_SQL,
+    "comment_archive": COMMENT_ARCHIVE_SQL,
+    "compare_reports": COMPARE_REPORTS_SQL,
+    "first_response_times": FIRST_RESPONSE_TIMES_SQL,
+    "search_text": SEARCH_TEXT_SQL,
 }
 
 
