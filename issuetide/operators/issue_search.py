@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.once import once
 from ..session import materialize
 from .similar import text_words
 
@@ -30,9 +31,14 @@ def query_words(spark, queries: Sequence[str]) -> dict[str, list[str]]:
 
 def word_counts(words: Column, asked: Sequence[str]) -> Column:
     """``length`` of a list of words and ``counts``, how often it holds each of ``asked``."""
-    held = F.filter(words, lambda w: w.isin(list(asked)))
-    counts = F.transform(F.array(*map(F.lit, asked)), lambda a: F.size(F.filter(held, lambda w: w == a)))
-    return F.struct(F.size(words).alias("length"), counts.alias("counts"))
+
+    def counts(held: Column) -> Column:
+        return F.transform(F.array(*map(F.lit, asked)), lambda a: F.size(F.filter(held, lambda w: w == a)))
+
+    def counted(words: Column) -> Column:
+        return F.struct(F.size(words).alias("length"), once(F.filter(words, lambda w: w.isin(list(asked))), counts).alias("counts"))
+
+    return once(words, counted)
 
 
 def best_issues(issues: DataFrame, queries: dict[str, list[str]], asked: Sequence[str], most: int = 10) -> DataFrame:
