@@ -5,23 +5,27 @@ number of distinct words in both.
 
 * Texts with the same words form one set; they need no comparison.
 * The words of a set are ordered from rare to common.  Two different sets that
-  are similar enough share at least two words among the first few of each, and
-  how few follows from the similarity.  Sets are compared only where they meet
-  in such a pair of words, which common words alone seldom form.
+  are similar enough share several words among the first few of each; how many
+  and how few follows from the similarity.  Sets are compared only where they
+  meet in such a group of words.  Groups of four seldom meet by chance, even
+  where all texts use the same few hundred words.
 """
 
 from __future__ import annotations
 
 import string
+from itertools import combinations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..session import materialize
-from .joins import look_up
+from .joins import COMMON_PART, look_up
 
 #: Runs of ASCII characters other than letters and digits.
 BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+#: Sets meet in groups of up to four words unless both have more words than this.
+SHORT = 40
 
 
 def text_words(text: Column) -> Column:
@@ -31,24 +35,53 @@ def text_words(text: Column) -> Column:
 
 
 def _word_sets(texts: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``texts`` (key, words, asked), and a row for each set of words: its two smallest keys and its number of texts."""
+    """``texts`` (key, words, asked), and a row for each set of words: its smallest key, its number of texts and whether one is asked."""
     texts = materialize(texts.where(F.size("words") > 0), "similar", "texts")
-    place = F.row_number().over(Window.partitionBy("words").orderBy("key"))
-    first = texts.select("words", "key").withColumn("place", place).where("place <= 2").groupBy("words").agg(F.min("key").alias("first"), F.max("key").alias("second"))
-    counts = texts.groupBy("words").agg(F.count("*").alias("n"), F.max("asked").alias("asked"))
-    return texts, materialize(first.join(counts, "words"), "similar", "sets")
+    sets = texts.groupBy("words").agg(F.min("key").alias("first"), F.count("*").alias("n"), F.max("asked").alias("asked"))
+    return texts, materialize(sets, "similar", "sets")
+
+
+def _same_words(texts: DataFrame, sets: DataFrame) -> DataFrame:
+    """For each asked text whose words another text has too, the smallest key of another such text."""
+    repeated = look_up(texts, sets.where("n > 1").select("words", "first", "n"), "words", "n")
+    repeated = materialize(repeated.select("key", "asked", "first"), "similar", "repeated")
+    others = repeated.where("key != first")
+    second = others.groupBy("first").agg(F.min("key").alias("similar_key"))
+    firsts = repeated.where("asked and key = first").select("key").join(second.withColumnRenamed("first", "key"), "key")
+    return others.where("asked").select("key", F.col("first").alias("similar_key")).unionByName(firsts).withColumn("similarity", F.lit(1.0))
+
+
+def _ordered(sets: DataFrame) -> DataFrame:
+    """``first``, ``seeks`` (whether a partner is wanted) and ``words`` of each set: hashes, from rare to common."""
+    words = sets.select(F.explode("words").alias("word")).groupBy("word").agg(F.count("*").alias("often"))
+    words = materialize(words, "similar", "counts")
+    # Any order that all sets share will do, so only the common words need their counts.
+    common = F.broadcast(words.where(F.col("often") * COMMON_PART > (words.agg(F.sum("often")).first()[0] or 0)))
+    held = sets.repartition("first").select("first", (F.col("asked") & (F.col("n") == 1)).alias("seeks"), F.explode("words").alias("word"))
+    order = F.sort_array(F.collect_list(F.struct(F.coalesce("often", F.lit(0)).alias("often"), F.xxhash64("word").alias("word"))))
+    return held.join(common, "word", "left").groupBy("first").agg(F.first("seeks").alias("seeks"), order["word"].alias("words"))
 
 
 def _meeting_points(sets: DataFrame, percent: int) -> DataFrame:
-    """``sets`` (first, words) with a row for each pair of rare words: ``point``."""
-    held = sets.select("first", F.explode("words").alias("word"))
-    counts = materialize(held.groupBy("word").agg(F.count("*").alias("often")), "similar", "counts")
-    ordered = look_up(held, counts, "word", "often").groupBy("first").agg(F.sort_array(F.collect_list(F.struct("often", "word"))).alias("ordered"))
-    fewest = F.floor((F.size("ordered") * percent + 99) / 100)
-    rare = F.transform(F.slice("ordered", F.lit(1), (F.size("ordered") - fewest + 2).cast("int")), lambda w: w["word"])
-    ordered = ordered.select("first", rare.alias("rare"))
-    pairs = F.flatten(F.transform("rare", lambda a, i: F.transform(F.slice("rare", i + 2, F.size("rare")), lambda b: F.xxhash64(a, b))))
-    return sets.join(ordered.select("first", F.explode(pairs).alias("point")), "first")
+    """A row for each group of rare words of a set: ``point``, ``first``, ``seeks`` and ``held``, the set's number of words.
+
+    Different sets that are similar enough share at least p / (100 - p) words.
+    Sets of many words would have too many groups of four; they meet in pairs.
+    """
+    size, most = F.size("words"), min(4, -(-percent // max(100 - percent, 1)))
+    ordered = materialize(_ordered(sets), "similar", "ordered")
+    ordered = ordered.withColumn("held", size).withColumn("spare", size - F.floor((size * percent + 99) / 100).cast("int"))
+
+    spare = SHORT * 100 // percent - SHORT
+    choices = [(n, [*c]) for n in range(most, spare + most + 1) for c in combinations(range(n), most)]
+    choices = F.broadcast(sets.sparkSession.createDataFrame(choices, "among int, places array<int>").select("among", *(F.col("places")[i].alias(f"p{i}") for i in range(most))))
+    short = ordered.where(F.col("held") - F.col("spare") <= SHORT).withColumn("among", F.least("held", F.col("spare") + most)).join(choices, "among")
+    short = short.select("first", "seeks", "held", F.xxhash64(*(F.col("words")[F.col(f"p{i}")] for i in range(most))).alias("point"))
+
+    rare = ordered.where(F.col("held") > SHORT).withColumn("rare", F.slice("words", F.lit(1), F.col("spare") + 2))
+    pairs = rare.select("first", "seeks", "held", "rare", F.posexplode("rare").alias("i", "a"))
+    pairs = pairs.select("first", "seeks", "held", "a", F.explode(F.slice("rare", F.col("i") + 2, F.size("rare"))).alias("b"))
+    return short.unionByName(pairs.select("first", "seeks", "held", F.xxhash64("a", "b").alias("point")))
 
 
 def most_similar(texts: DataFrame, percent: int = 80) -> DataFrame:
@@ -62,15 +95,15 @@ def most_similar(texts: DataFrame, percent: int = 80) -> DataFrame:
     if percent <= 50:
         raise ValueError("percent must be over 50: similar sets have to share two words")
     texts, sets = _word_sets(texts)
-    repeated = look_up(texts.where("asked").select("key", "words"), sets.where("n > 1").select("words", "first", "second", "n"), "words", "n")
-    other = F.when(F.col("key") == F.col("first"), F.col("second")).otherwise(F.col("first"))
-    same = repeated.select("key", other.alias("similar_key"), F.lit(1.0).alias("similarity"))
+    same = _same_words(texts, sets)
 
     # A set of one word is similar to no other.
     points = materialize(_meeting_points(sets.where(F.size("words") > 1), percent), "similar", "points")
-    asked = points.where("asked and n = 1").select("point", F.col("first").alias("key"), F.col("words").alias("own"))
-    near = F.least(F.size("own"), F.size("words")) * 100 >= F.greatest(F.size("own"), F.size("words")) * percent
-    pairs = asked.join(points.select("point", "first", "words"), "point").where((F.col("key") != F.col("first")) & near)
+    seeking = points.where("seeks").select("point", F.col("first").alias("key"), F.col("held").alias("own_held"))
+    near = F.least("own_held", "held") * 100 >= F.greatest("own_held", "held") * percent
+    met = seeking.join(points.select("point", "first", "held"), "point").where((F.col("key") != F.col("first")) & near)
+    pairs = met.select("key", "first").distinct().join(sets.select(F.col("first").alias("key"), F.col("words").alias("own")), "key")
+    pairs = pairs.join(sets.select("first", "words"), "first")
     shared = F.size(F.array_intersect("own", "words"))
     union = F.size("own") + F.size("words") - F.col("shared")
     pairs = pairs.withColumn("shared", shared).where(F.col("shared") * 100 >= union * percent)

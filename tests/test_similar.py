@@ -7,7 +7,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from issuetide.operators.similar import most_similar, text_words
+from issuetide.operators.similar import _meeting_points, most_similar, text_words
 
 
 def test_words_of_texts(spark):
@@ -34,3 +34,26 @@ def test_partners_equal_those_of_all_pairs(spark, percent, seed):
     assert {r["key"]: (r["similar_key"], r["similarity"]) for r in got.collect()} == want
     with pytest.raises(ValueError, match="over 50"):
         most_similar(spark.createDataFrame(rows, "key string, words array<string>, asked boolean"), 50)
+
+
+def test_long_texts_find_partners_of_any_length(spark):
+    rng = random.Random(4)
+    vocabulary = [f"w{i}" for i in range(300)]
+    sets = [frozenset(rng.sample(vocabulary, n)) for n in range(30, 60)]
+    sets += [s - {*rng.sample(sorted(s), rng.randint(0, len(s) // 5))} for s in sets for _ in range(3)]
+    rows = [(f"K-{i}", sorted(s), True) for i, s in enumerate(sets)]
+    want = {}
+    for i, s in enumerate(sets):
+        found = [(-len(s & o) / len(s | o), f"K-{j}") for j, o in enumerate(sets) if i != j and len(s & o) * 5 >= len(s | o) * 4]
+        if found:
+            want[f"K-{i}"] = (min(found)[1], -min(found)[0])
+    got = most_similar(spark.createDataFrame(rows, "key string, words array<string>, asked boolean"))
+    assert {r["key"]: (r["similar_key"], r["similarity"]) for r in got.collect()} == want
+
+
+def test_texts_of_the_same_few_words_seldom_meet(spark):
+    rng = random.Random(5)
+    sets = [(f"K-{i}", sorted(rng.sample([f"w{j}" for j in range(100)], 15)), 1, True) for i in range(2000)]
+    points = _meeting_points(spark.createDataFrame(sets, "first string, words array<string>, n long, asked boolean"), 80)
+    often = [r["count"] for r in points.groupBy("point").count().collect()]
+    assert sum(n * (n - 1) for n in often) < len(sets) ** 2 / 100
