@@ -64,6 +64,13 @@ def next_requests(projects: DataFrame, answers: DataFrame, page_size: int) -> Da
     return pages.join(failed, ["project", "start_at"], "left").select("project", "start_at", F.lit(page_size).alias("max_results"), attempt)
 
 
+def _overlap(answers: DataFrame) -> bool:
+    """Whether any offset was returned twice; only then issues have to be moved to find the copies."""
+    pages = answers.where("error is null").select("project", "start_at", (F.col("start_at") + F.size("issues.key")).alias("end_at")).where("end_at > start_at")
+    before = Window.partitionBy("project").orderBy("start_at", "end_at").rowsBetween(Window.unboundedPreceding, -1)
+    return not pages.withColumn("low", F.max("end_at").over(before)).where("low > start_at").isEmpty()
+
+
 def fetch_issues(source: Source, projects: DataFrame, batch: int, run_dir: str, page_size: int = 1000, attempts: int = 5) -> tuple[DataFrame, DataFrame]:
     """Fetch all issues of ``projects`` as run ``batch``; returns its issue rows and its request log, both saved below ``run_dir``.
 
@@ -92,8 +99,9 @@ def fetch_issues(source: Source, projects: DataFrame, batch: int, run_dir: str,
     landed = read_if_exists(spark, f"{run_dir}/issues", ISSUE_SCHEMA)
     if landed is not None:
         found = found.join(landed.select("project", "batch", "seq"), ["project", "batch", "seq"], "left_anti")
-    found = found.dropDuplicates(["project", "seq"]).select(*LANDED_COLUMNS)
-    by_project(found).write.mode("append").partitionBy("project").parquet(f"{run_dir}/issues")
+    if _overlap(answers):
+        found = found.dropDuplicates(["project", "seq"])
+    by_project(found.select(*LANDED_COLUMNS)).write.mode("append").partitionBy("project").parquet(f"{run_dir}/issues")
     log = answers.select(F.lit(batch).cast("long").alias("batch"), "project", "start_at", "max_results", "returned", "total", "fetched_at", "error")
     return spark.read.schema(ISSUE_SCHEMA).parquet(f"{run_dir}/issues"), log
 
