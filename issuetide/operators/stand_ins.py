@@ -8,8 +8,6 @@ sequences of runs.  The list of names may therefore grow with the issues.
 
 from __future__ import annotations
 
-import re
-
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,11 +18,12 @@ from ..session import materialize
 from .ordering import ranked
 
 RUN = r"[\p{L}\p{N}]+"
+BETWEEN_RUNS = r"[^\p{L}\p{N}]+"
 POSITION = ["batch", "project", "seq"]
 
 
 def _runs(text: Column) -> Column:
-    return F.regexp_extract_all(text, F.lit(RUN), F.lit(0))
+    return F.array_remove(F.split(text, BETWEEN_RUNS), "")
 
 
 def _people(fields: Column) -> Column:
@@ -51,32 +50,51 @@ def name_table(issues: DataFrame) -> DataFrame:
     return numbered.select("name", F.concat(F.lit("Person "), F.col("rank") + 1).alias("stand_in"), F.size(runs).alias("runs"), sought.alias("sought"))
 
 
-def _sequences_of(runs: Column, n: int) -> Column:
-    starts = F.when(F.size(runs) >= n, F.sequence(F.lit(1), F.size(runs) - n + 1)).otherwise(F.array().cast("array<int>"))
-    return F.transform(starts, lambda i: F.array_join(F.slice(runs, i, n), " "))
+def _sequences(text: Column, lengths: list[int], initials: str) -> Column:
+    """The distinct sequences of so many runs in a text that begin with one of ``initials``; for length 0 its other characters."""
+
+    def of(runs: Column) -> Column:
+        starts = F.when(F.size(runs) > 0, F.sequence(F.lit(0), F.size(runs) - 1)).otherwise(F.array().cast("array<int>"))
+        starts = F.filter(starts, lambda i: F.contains(F.lit(initials), F.substring(F.get(runs, i), 1, 1)))
+
+        def sequences(n: int) -> Column:
+            whole = F.filter(starts, lambda i: i + n <= F.size(runs))
+            return F.transform(whole, lambda i: F.concat_ws(" ", *(F.get(runs, i + j) for j in range(n))))
 
+        return F.array_distinct(F.flatten(F.array(*(sequences(n) for n in lengths if n))))
 
-def _sequences(text: Column, lengths: list[int]) -> Column:
-    """The distinct sequences of so many runs in a text; for length 0 its other characters."""
-    found = [once(_runs(text), lambda runs: F.array_distinct(F.flatten(F.array(*(_sequences_of(runs, n) for n in lengths if n)))))] if any(lengths) else []
+    found = [once(_runs(text), of)] if any(lengths) else []
     if 0 in lengths:
         others = F.split(F.regexp_replace(text, RUN, ""), "")
         found.append(F.array_distinct(F.filter(others, lambda c: c != "")))
     return F.concat(*found)
 
 
+def _replace(text: str, stand_ins: dict[str, str]) -> str:
+    """``text`` with its names replaced: the leftmost first, of several there the longest."""
+    places = []
+    for name in stand_ins:
+        at = text.find(name)
+        while at >= 0:
+            end = at + len(name)
+            if not (text[at - 1 : at].isalnum() or text[end : end + 1].isalnum()):
+                places.append((at, -end, name))
+            at = text.find(name, at + 1)
+    parts, done = [], 0
+    for at, end, name in sorted(places):
+        if at >= done:
+            parts += text[done:at], stand_ins[name]
+            done = -end
+    return "".join([*parts, text[done:]])
+
+
 @F.pandas_udf(ArrayType(StringType()))
 def _replaced(texts: pd.Series, names: pd.Series, stand_ins: pd.Series) -> pd.Series:
-    """Each text with its names replaced: the leftmost first, of several there the longest."""
+    """Each text with the names of its row replaced."""
     out = []
     for row, known, given in zip(texts, names, stand_ins, strict=True):
-        if known is None or not len(known):
-            out.append(list(row))
-            continue
-        found = dict(zip(known, given, strict=True))
-        longest_first = "|".join(map(re.escape, sorted(found, key=len, reverse=True)))
-        pattern = re.compile(rf"(?<![^\W_])(?:{longest_first})(?![^\W_])")
-        out.append([t if t is None else pattern.sub(lambda m, found=found: found[m.group()], t) for t in row])
+        found = {} if known is None else dict(zip(known, given, strict=True))
+        out.append([t if t is None else _replace(t, found) for t in row])
     return pd.Series(out)
 
 
@@ -89,11 +107,13 @@ def replace_names(issues: DataFrame) -> DataFrame:
     columns = issues.columns
     issues = materialize(issues.dropDuplicates(POSITION), "stand_ins", "issues")
     names = materialize(name_table(issues), "stand_ins", "names")
-    lengths = [r["runs"] for r in names.select("runs").distinct().orderBy("runs").collect()]
+    # Most words of a text begin no name: names have few initials, however many they are.
+    kinds = names.select("runs", F.substring("sought", 1, 1).alias("initial")).distinct().collect()
+    lengths, initials = sorted({r["runs"] for r in kinds}), "".join(sorted({r["initial"] for r in kinds}))
     fields = F.col("fields")
     if lengths:
         whole = F.array_join(F.concat(_texts(fields), _people(fields)), "\n")
-        asked = issues.where("fields is not null").select(*POSITION, F.explode(_sequences(whole, lengths)).alias("sought"))
+        asked = issues.where("fields is not null").select(*POSITION, F.explode(_sequences(whole, lengths, initials)).alias("sought"))
         held = asked.join(names, "sought").groupBy(*POSITION).agg(F.collect_list(F.struct("name", "stand_in")).alias("known"))
         issues = issues.join(held, POSITION, "left")
     else:

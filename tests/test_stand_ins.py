@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from issuetide.operators.stand_ins import replace_names, shared_columns
+import random
+import re
+
+from issuetide.operators.stand_ins import _replace, replace_names, shared_columns
 from issuetide.schema import ISSUE_SCHEMA
 
 
@@ -39,3 +42,13 @@ def test_names_in_fields_and_texts(spark):
 def test_issues_without_names(spark):
     rows = [_issue(1, "Ann", "x")]
     assert [r["Summary"] for r in shared_columns(replace_names(spark.createDataFrame(rows, ISSUE_SCHEMA))).collect()] == ["Ann"]
+
+
+def test_overlapping_names_are_replaced_as_by_a_pattern():
+    rng = random.Random(1)
+    for _ in range(3000):
+        names = {"".join(rng.choices("ab -é", k=rng.randint(1, 5))).strip(" ") for _ in range(4)} - {""}
+        text = "".join(rng.choices("ab -é_1", k=30))
+        pattern = "|".join(map(re.escape, sorted(names, key=len, reverse=True)))
+        stand_ins = {n: f"<{i}>" for i, n in enumerate(sorted(names))}
+        assert _replace(text, stand_ins) == re.sub(rf"(?<![^\W_])(?:{pattern})(?![^\W_])", lambda m, s=stand_ins: s[m.group()], text)
