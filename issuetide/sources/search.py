@@ -32,11 +32,11 @@ import importlib
 import json
 import os
 import warnings
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import DataType, LongType, StringType, StructField, StructType
 
 from ..schema import ISSUE_FIELDS_SCHEMA, prune_issue_schema
 
@@ -74,20 +74,18 @@ class RangePartition(InputPartition):
     ranges: list[tuple[str, int, int]]
 
 
-def _to_row(value, dtype):
-    """Convert a JSON-like value to the tuple layout Spark expects for ``dtype``."""
-    if value is None:
-        return None
+def row_converter(dtype: DataType) -> Callable:
+    """A function that brings JSON-like values into the tuple layout Spark expects for ``dtype``."""
     name = dtype.typeName()
     if name == "struct":
-        if not isinstance(value, dict):
-            return None
-        return tuple(_to_row(value.get(f.name), f.dataType) for f in dtype.fields)
+        parts = [(f.name, row_converter(f.dataType)) for f in dtype.fields]
+        return lambda value: tuple([convert(value.get(part)) for part, convert in parts]) if isinstance(value, dict) else None
     if name == "array":
-        return [_to_row(v, dtype.elementType) for v in value]
+        element = row_converter(dtype.elementType)
+        return lambda value: None if value is None else [element(v) for v in value]
     if name == "string":
-        return value if isinstance(value, str) else json.dumps(value)
-    return value
+        return lambda value: value if value is None or isinstance(value, str) else json.dumps(value)
+    return lambda value: value
 
 
 class IssueSearchReader(DataSourceReader):
@@ -127,12 +125,12 @@ class IssueSearchReader(DataSourceReader):
             for code, name in client.projects():
                 yield (code, name)
             return
-        bag = self.schema["fields"].dataType
+        to_bag = row_converter(self.schema["fields"].dataType)
         for project, start, end in partition.ranges:
             while start < end:
                 issues, total = client.search(project, start, min(self.page_size, end - start), self.fields)
                 for i, issue in enumerate(issues):
-                    yield (issue.get("key"), project, self.batch, start + i, _to_row(issue.get("fields"), bag))
+                    yield (issue.get("key"), project, self.batch, start + i, to_bag(issue.get("fields")))
                 start += len(issues)
                 if not issues or start >= total:
                     break

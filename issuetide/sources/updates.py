@@ -16,6 +16,7 @@ Options are those of the search source (``client``, ``client_options``,
 
 from __future__ import annotations
 
+import bisect
 import datetime as dt
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -29,7 +30,7 @@ from pyspark.sql.types import StructType, TimestampType
 from ..functions.dates import parse_instant
 from ..operators.landing import read_if_exists
 from ..schema import ISSUE_SCHEMA
-from .search import _to_row, make_client
+from .search import make_client, row_converter
 
 START = "0001-01-01T00:00:00+00:00"
 
@@ -75,12 +76,14 @@ class UpdateReader(DataSourceStreamReader):
         return [UpdatePartition(start["since"], end["since"], first, min(first + span, total)) for first in range(0, total, span)]
 
     def read(self, partition: UpdatePartition) -> Iterator[tuple]:
-        client, first = make_client(self.options), partition.first
+        client, first, to_row = make_client(self.options), partition.first, row_converter(self.schema)
         while first < partition.end:
             issues, _ = client.updates(partition.since, first, min(self.page_size, partition.end - first))
-            if not issues:
+            # Answers are ordered by update time, so a few times tell where those up to ``until`` end.
+            wanted = bisect.bisect_right(issues, partition.until, key=_instant)
+            yield from map(to_row, issues[:wanted])
+            if wanted < len(issues) or not issues:
                 break
-            yield from (_to_row(i, self.schema) for i in issues if _instant(i) <= partition.until)
             first += len(issues)
 
 

@@ -58,3 +58,22 @@ def test_a_micro_batch_that_failed_is_repeated_without_loss(spark, scratch, monk
 def test_source_without_issues(spark, scratch):
     assert follow(spark, scratch, []) == []
     assert len(follow(spark, scratch, [version("A-1", 1)])) == 1
+
+
+def test_few_update_times_of_a_page_are_read(monkeypatch):
+    issues, read, asked = [version(f"A-{i:03}", 1 + i // 250) for i in range(1000)], U._instant, []
+
+    class PageClient:
+        """A made-up server that holds 1,000 issues, 250 for each of four update times."""
+
+        def updates(self, since, start_at, max_results):
+            return issues[start_at : start_at + max_results], len(issues)
+
+    monkeypatch.setattr(U, "make_client", lambda options: PageClient())
+    monkeypatch.setattr(U, "_instant", lambda issue: asked.append(issue) or read(issue))
+    reader = U.UpdateReader({"page_size": "400"}, U.UpdateDataSource({}).schema())
+    for last, first, end in [(0, 0, 1000), (249, 0, 1000), (600, 0, 1000), (999, 0, 1000), (999, 130, 870), (300, 600, 1000)]:
+        asked.clear()
+        rows = list(reader.read(U.UpdatePartition(U.START, read(issues[last]), first, end)))
+        assert [r[0] for r in rows] == [i["key"] for i in issues[first:end] if read(i) <= read(issues[last])]
+        assert len(asked) <= 3 * 10
